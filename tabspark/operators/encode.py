@@ -112,6 +112,11 @@ class IndicatorEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defaul
     def indicators(self) -> list:
         return [F.col(lv["feature"]).eqNullSafe(F.lit(lv["value"])).cast("int") for lv in self.encoded_levels()]
 
+    def indicator_array(self):
+        """The encoded indicators as one array<int> column, in lineage order."""
+        ind = self.indicators()
+        return F.array(*ind) if ind else F.array().cast("array<int>")
+
     def _transform(self, df: DataFrame) -> DataFrame:
         out = self.getOrDefault(self.outputCol)
         ind = self.indicators()
