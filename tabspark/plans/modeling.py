@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabspark.operators import trees
+from tabspark.plans import memo
 from tabspark.operators.sampling import holdout_split, stratified_folds
 from tabspark.operators.trees import BoostSpec, ForestSpec, TreeSpec, parallel_map
 from tabspark.plans.features import SEED, indicator_encoder
@@ -384,3 +385,132 @@ def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting grid by five-fold CV on the 90% part; the winner is scored on the holdout."""
     return tuning_frame(spark, tune(spark, data_dir, "gradient_boosting"))
+
+
+# -------------------------------------------------------- compare and refit
+
+def leaderboard(spark: SparkSession, data_dir: str) -> list[Tuning]:
+    """Tune the three models on the same 90/10 split (the searches run concurrently)."""
+    def compute():
+        split = split_rows(study_rows(spark, data_dir))
+        return parallel_map(lambda m: tune(spark, data_dir, m, split), MODEL_ORDER, workers=3)
+    return memo.remember(spark, "leaderboard", data_dir, compute)
+
+
+def leaderboard_rows(board: list[Tuning]) -> list[tuple]:
+    order = sorted(range(len(board)), key=lambda i: (-board[i].holdout_accuracy, MODEL_ORDER.index(board[i].model)))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    return [(t.model, len(t.grid), t.n_holdout, t.grid[t.best], t.holdout_accuracy, rank[i]) for i, t in enumerate(board)]
+
+
+LEADERBOARD_SCHEMA = "model string, n_candidates int, n_holdout bigint, best_params map<string,double>, holdout_accuracy double, rank int"
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy and best parameters of the three tuned models; the leaderboard is written."""
+    board = spark.createDataFrame(leaderboard_rows(leaderboard(spark, data_dir)), LEADERBOARD_SCHEMA)
+    return save_table(board, f"{run_folder(spark, 'compare_models')}/leaderboard")
+
+
+@dataclass
+class FinalModel:
+    name: str
+    params: dict
+    spec: object
+    model: object
+    encoder: object
+    path: str
+
+
+def choose(board: list[Tuning], name: str | None = None) -> Tuning:
+    if name is not None:
+        return next(t for t in board if t.model == name)
+    rows = leaderboard_rows(board)
+    return board[next(i for i, r in enumerate(rows) if r[5] == 1)]
+
+
+def final_model(spark: SparkSession, data_dir: str, name: str | None = None) -> FinalModel:
+    """The chosen model refitted on all labelled rows with its tuned parameters, saved to a folder."""
+    def compute():
+        chosen = choose(leaderboard(spark, data_dir), name)
+        params = chosen.grid[chosen.best]
+        spec = SPEC_OF[chosen.model](params)
+        rows = study_rows(spark, data_dir)
+        encoder = indicator_encoder(True).fit(rows)
+        if isinstance(spec, TreeSpec):
+            model = trees.fit_tree(weighted(rows, encoder), spec, TARGET, WEIGHT)
+        elif isinstance(spec, ForestSpec):
+            model = trees.fit_forest(trees.stable_layout(encoder.transform(rows), KEY), spec, TARGET)
+        elif spec.subsample >= 1.0:
+            model = trees.fit_boosting(weighted(rows, encoder), spec, TARGET, WEIGHT)
+        else:
+            model = trees.fit_boosting(trees.stable_layout(encoder.transform(rows), KEY), spec, TARGET)
+        path = run_folder(spark, "final_model")
+        model.write().save(f"{path}/model")
+        encoder.write().save(f"{path}/encoder")
+        spark.createDataFrame([(chosen.model, json.dumps(params))], "model string, params string") \
+            .write.json(f"{path}/choice")
+        return FinalModel(chosen.model, params, spec, model, encoder, path)
+    return memo.remember(spark, f"final_model:{name}", data_dir, compute)
+
+
+def predict_rows(spark: SparkSession, fm: FinalModel, rows: DataFrame) -> DataFrame:
+    """(passenger_id, survived) predicted for prepared rows."""
+    encoded = fm.encoder.transform(rows)
+    if isinstance(fm.spec, TreeSpec):
+        pred = tree_predict(spark, fm.model, fm.spec, encoded)
+    else:
+        pred = fm.model.transform(encoded)
+    return pred.select(KEY, F.col("prediction").cast("int").alias(LABEL))
+
+
+def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning model refitted on all labelled passengers scores every manifest passenger."""
+    fm = final_model(spark, data_dir)
+    _, score, _ = prepared_tables(spark, data_dir)
+    save_table(importance_frame(spark, fm), f"{fm.path}/importances")
+    return predict_rows(spark, fm, score)
+
+
+def importances(fm: FinalModel) -> list[tuple[str, str, float]]:
+    """(column_name, feature, importance) for every encoded column of the final model."""
+    lineage = fm.encoder.lineage()
+    if isinstance(fm.spec, TreeSpec) and fm.spec.min_split > 2 * fm.spec.min_leaf:
+        spark = SparkSession.getActiveSession()
+        nodes = [r.asDict(recursive=True) for r in trees.node_table(spark, fm.model, run_folder(spark, "tree")).collect()]
+        values = trees.pruned_importances(nodes, fm.spec.max_depth, fm.spec.min_split, len(lineage))
+    else:
+        values = fm.model.featureImportances.toArray().tolist()
+    return [(col, feat, float(values[i]) if i < len(values) else 0.0) for i, (col, feat) in enumerate(lineage)]
+
+
+def importance_frame(spark: SparkSession, fm: FinalModel) -> DataFrame:
+    return spark.createDataFrame(importances(fm), "column_name string, feature string, importance double")
+
+
+def grouped_frame(spark: SparkSession, imp: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+    """Importance summed per source feature (0 for a feature without columns)."""
+    names = spark.createDataFrame([(f,) for f in features], "feature string")
+    sums = imp.groupBy("feature").agg(F.sum("importance").alias("importance"))
+    return names.join(sums, "feature", "left").select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
+
+
+def ranked_frame(grouped: DataFrame) -> DataFrame:
+    """Rank 1 for the largest importance; equal importances by feature name."""
+    from pyspark.sql import Window
+    return grouped.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature"))))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of every encoded column in the refitted final model."""
+    return importance_frame(spark, final_model(spark, data_dir))
+
+
+def grouped_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each source feature: the sum over its indicator columns."""
+    return grouped_frame(spark, feature_importance(spark, data_dir))
+
+
+def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source features ranked by grouped importance, most important first."""
+    return ranked_frame(grouped_importance(spark, data_dir)).select("feature", "importance", "rank")
