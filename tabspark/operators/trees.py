@@ -10,8 +10,10 @@ Three levers keep tuning affordable on any table size:
 * Pruning.  Trees grow greedily, so a deep tree cut at depth d, or cut below
   nodes holding fewer than s rows, is exactly the tree grown with those
   limits.  One fit serves every (max_depth, min_samples_split) pair.
-* Prefixes.  The first k trees of a seeded ensemble form a k-tree ensemble,
-  so one fit of the largest size serves every smaller size.
+* Prefixes.  The first k trees of a boosted ensemble are exactly the k-round
+  model.  The first k trees of a seeded forest are a k-tree forest with the
+  same settings (each tree has its own bootstrap and feature draws); it
+  equals a direct k-tree fit in distribution, not tree by tree.
 
 Pruned trees and prefixes are scored from the fitted model's node table
 (read from its saved form) joined to each row's leaf ids (``leafCol``).
@@ -55,7 +57,7 @@ class BoostSpec:
     seed: int = 123
 
 
-def parallel_map(fn, items, workers: int = 8) -> list:
+def parallel_map(fn, items, workers: int = 16) -> list:
     """Run independent Spark jobs from a thread pool (the driver schedules them concurrently)."""
     items = list(items)
     if len(items) <= 1:
