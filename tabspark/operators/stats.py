@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions.distributions import chi2_upper, f_upper, normal_quantile, normal_upper
@@ -35,11 +35,13 @@ def chi_square_cells(cells: DataFrame, keys: Sequence[str], a: str = "a", b: str
     p_value, v_squared (chi2 / (n (min(r, c) - 1))) and cramers_v.
     """
     keys = list(keys)
-    rows = cells.groupBy(*keys, a).agg(F.sum(n).alias("_r"))
-    cols = cells.groupBy(*keys, b).agg(F.sum(n).alias("_c"))
-    totals = cells.groupBy(*keys).agg(
-        F.sum(n).alias("_n"), F.count_distinct(a).alias("_ra"), F.count_distinct(b).alias("_cb"))
-    joined = cells.join(rows, [*keys, a]).join(cols, [*keys, b]).join(totals, keys)
+    # Margins come from windows over the (small) cell table, so the input is aggregated once.
+    by_key, by_a, by_b = (Window.partitionBy(*keys), Window.partitionBy(*keys, a), Window.partitionBy(*keys, b))
+    first_a = (F.row_number().over(by_a.orderBy(b)) == 1).cast("int")
+    first_b = (F.row_number().over(by_b.orderBy(a)) == 1).cast("int")
+    joined = (cells.select(*keys, a, b, n, F.sum(n).over(by_a).alias("_r"), F.sum(n).over(by_b).alias("_c"),
+                           F.sum(n).over(by_key).alias("_n"), first_a.alias("_fa"), first_b.alias("_fb"))
+              .withColumn("_ra", F.sum("_fa").over(by_key)).withColumn("_cb", F.sum("_fb").over(by_key)))
     o, r, c, t = _d(n), _d("_r"), _d("_c"), _d("_n")
     per = joined.groupBy(*keys).agg(
         F.first("_n").alias("n"), F.first("_ra").cast("int").alias("levels"), F.first("_cb").cast("int").alias("col_levels"),

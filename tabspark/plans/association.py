@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.text import title_feature
 from tabspark.operators import stats
 from tabspark.operators.profile import contingency_counts
-from tabspark.plans.prepare import CATEGORICAL, KEY, LABEL, NUMERIC, distinct_passengers, prepared_tables
+from tabspark.plans.prepare import CATEGORICAL, KEY, LABEL, NUMERIC, distinct_passengers, labelled_passengers, prepared_tables
 from tabspark.plans.review import DISTINCT_PASSENGERS_SQL, TITLE_FEATURE_SQL
 
 ALPHA = 0.03
@@ -59,7 +59,7 @@ def anova_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square_cabin_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of having a cabin against survival, with Yates' correction on 2x2."""
-    rows = distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull()).select(
+    rows = labelled_passengers(spark, data_dir).select(
         F.col("cabin").isNotNull().alias("has_cabin"), LABEL)
     cells = rows.groupBy("has_cabin", LABEL).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("has_cabin").alias("feature"), F.col("has_cabin").cast("string").alias("a"),
@@ -104,7 +104,7 @@ FROM p"""
 
 def entry_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attributes go with survival: chi-square and Cramer's V of sex, title and class."""
-    rows = distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull()).withColumn(
+    rows = labelled_passengers(spark, data_dir).withColumn(
         "title", title_feature(F.col("name")))
     return stats.association_with_target(rows, ["sex", "title", "pclass"], LABEL)
 

@@ -16,7 +16,7 @@ from tabspark.operators.sampling import holdout_split as seeded_holdout
 from tabspark.operators.sampling import stratified_folds as seeded_folds
 from tabspark.operators.validate import passenger_rules, split_by_rules
 from tabspark.plans.prepare import (BASELINES, KEY, LABEL, LEVEL_ORDER, MODEL_FEATURES, distinct_passengers,
-                                    labelled_rows, prepared_tables)
+                                    labelled_passengers, labelled_rows, prepared_tables)
 from tabspark.plans.review import DISTINCT_PASSENGERS_SQL, TITLE_FEATURE_SQL, TITLE_SQL
 from tabspark.session import run_folder
 from tabspark.sources import tables
@@ -211,10 +211,6 @@ def one_hot_baseline_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.long_rows(score, KEY)
 
 
-def labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull())
-
-
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 90/10 split of the labelled passengers."""
     return seeded_holdout(labelled_passengers(spark, data_dir).select(KEY), KEY, SEED).select(KEY, "in_holdout")

@@ -57,6 +57,11 @@ def distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_copies(tables.passengers(spark, data_dir), KEY)
 
 
+def labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct passengers with a label; the label filter runs before the collapse and reaches the scan."""
+    return collapse_copies(tables.passengers(spark, data_dir).where(F.col(LABEL).isNotNull()), KEY)
+
+
 def prepared_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """(train part, score part, fitted preparation)."""
     train_raw = distinct_passengers(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.missing import nan_to_null
 from tabspark.functions.text import deck_letter, ticket_prefix, title_feature, title_token
 from tabspark.operators import profile
-from tabspark.plans.prepare import KEY, LABEL, distinct_passengers
+from tabspark.plans.prepare import KEY, LABEL, distinct_passengers, labelled_passengers
 from tabspark.session import run_folder
 from tabspark.sources import tables
 from tabspark.sources.tables import save_table
@@ -154,7 +154,7 @@ def numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per ticket class and sex among labelled passengers."""
-    rows = distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull())
+    rows = labelled_passengers(spark, data_dir)
     return profile.group_rates(rows, ["pclass", "sex"], LABEL)
 
 
@@ -165,7 +165,7 @@ FROM {DISTINCT_PASSENGERS_SQL} WHERE survived IS NOT NULL GROUP BY pclass, sex""
 
 def survival_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate per title of the title feature among labelled passengers."""
-    rows = distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull()).withColumn("title", title_feature(F.col("name")))
+    rows = labelled_passengers(spark, data_dir).withColumn("title", title_feature(F.col("name")))
     return profile.group_rates(rows, ["title"], LABEL)
 
 
@@ -176,7 +176,7 @@ FROM (SELECT {TITLE_FEATURE_SQL} AS title, survived FROM {DISTINCT_PASSENGERS_SQ
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of 'women survive' against the labels."""
-    rows = distinct_passengers(spark, data_dir).where(F.col(LABEL).isNotNull())
+    rows = labelled_passengers(spark, data_dir)
     pred = F.when(F.col("sex") == "female", 1).otherwise(0)
     return rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(pred == F.col(LABEL)).alias("n_correct")).withColumn(
         "accuracy", F.when(F.col("n") > 0, F.col("n_correct") / F.col("n")))
