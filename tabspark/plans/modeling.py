@@ -207,19 +207,28 @@ def eliminate(features: list[str], score_many) -> tuple[list[dict], list[dict]]:
     return rounds, log
 
 
-def elimination_rounds(spark: SparkSession, data_dir: str, folder: str) -> list[dict]:
-    """Run backward elimination over the model features and write every subset score."""
-    data = folded(study_rows(spark, data_dir), 10)
-    rounds, log = eliminate(list(MODEL_FEATURES), lambda sets: subset_scores(data, sets))
-    data.frame.unpersist()
+def elimination(spark: SparkSession, data_dir: str) -> tuple[list[dict], list[dict]]:
+    """Backward elimination over the model features: (one row per round, every subset score)."""
+    def compute():
+        data = folded(study_rows(spark, data_dir), 10)
+        result = eliminate(list(MODEL_FEATURES), lambda sets: subset_scores(data, sets))
+        data.frame.unpersist()
+        return result
+    return memo.remember(spark, "elimination", data_dir, compute)
+
+
+ROUND_SCHEMA = "round int, removed string, score double, features_left array<string>"
+
+
+def write_elimination(spark: SparkSession, rounds: list[dict], log: list[dict], folder: str) -> DataFrame:
     save_table(spark.createDataFrame(log, "round int, left_out string, score double"), f"{folder}/subset_scores")
-    return rounds
+    return save_table(spark.createDataFrame(rounds, ROUND_SCHEMA), f"{folder}/rounds")
 
 
 def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of backward elimination by ten-fold accuracy; every subset score is written."""
-    rounds = elimination_rounds(spark, data_dir, run_folder(spark, "backward_elimination"))
-    return spark.createDataFrame(rounds, "round int, removed string, score double, features_left array<string>")
+    rounds, log = elimination(spark, data_dir)
+    return write_elimination(spark, rounds, log, run_folder(spark, "backward_elimination"))
 
 
 # ------------------------------------------------------------------- tuning

@@ -48,10 +48,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _, _ = prepared_tables(spark, data_dir)
     kept = [c for c in train.columns if c not in (*IRRELEVANT, *COLLINEAR, LABEL)]
     start = [f for f in MODEL_FEATURES if f in kept]
-    rounds = modeling.memo.remember(spark, "elimination", data_dir,
-                                    lambda: modeling.elimination_rounds(spark, data_dir, folder))
-    save_table(spark.createDataFrame(rounds, "round int, removed string, score double, features_left array<string>"),
-               f"{folder}/elimination")
+    rounds, log = modeling.elimination(spark, data_dir)
+    modeling.write_elimination(spark, rounds, log, f"{folder}/elimination")
     return spark.createDataFrame(selection_rows(rounds, start), "feature string, position int, kept boolean, removed_round int")
 
 

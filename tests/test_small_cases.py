@@ -15,6 +15,7 @@ from tabspark.plans.modeling import eliminate, grouped_frame, ranked_frame, pick
 
 
 def test_titles(spark):
+    # Names made up for the test.
     names = ["Doe, Mrs. Ann", "Roe, Col. Al", "Poe, the Hon. Di", None, "Ames, Mr. Al, Jr.", "Ruiz, Señor. Jo",
              "Kay,  Mr. Two spaces", "Lee, . Empty", "NoComma Mr. X"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
@@ -126,3 +127,14 @@ def test_grouped_and_ranked(spark):
     got = [(r.feature, round(r.importance, 6), r.rank) for r in ranked_frame(grouped_frame(spark, imp, ["x", "y", "z"])).collect()]
     assert got == [("x", 0.6, 1), ("y", 0.4, 2), ("z", 0.0, 3)]
     assert pick_best([0.5, 0.7, 0.7]) == 1
+
+
+def test_elimination_tables(spark):
+    from tabspark.plans.modeling import write_elimination
+    from tabspark.session import run_folder
+    scores = {"abc": 0.70, "bc": 0.72, "ac": 0.72, "ab": 0.60, "c": 0.72, "b": 0.71}
+    rounds, log = eliminate(["a", "b", "c"], lambda sets: [scores["".join(s)] for s in sets])
+    folder = run_folder(spark, "elimination-test")
+    out = write_elimination(spark, rounds, log, folder).orderBy("round").collect()
+    assert [(r["round"], r.removed, r.features_left) for r in out] == [(0, None, ["a", "b", "c"]), (1, "a", ["b", "c"]), (2, None, ["b", "c"])]
+    assert spark.read.parquet(f"{folder}/subset_scores").count() == 6
