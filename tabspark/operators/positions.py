@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabspark.session import checkpoint_root
+
 _PART = "_tab_part"
 _MID = "_tab_mid"
 
@@ -25,6 +27,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
     ``order`` must be a total order (end it with a unique key) for the
     positions to be reproducible.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
