@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabspark.operators.changes import apply_changes, newest_events
+from tabspark.operators.changes import apply_changes, change_history, newest_events, unique_events
 
 HOUR = "1 hour"
 
@@ -118,3 +118,28 @@ def current_predictions(spark: SparkSession, initial: DataFrame, log: str, key:
     live = joined.where(F.col("e").isNull() | (F.col("e.op") != delete))
     return live.select(key, F.col("e.changed_at").alias("last_changed_at"),
                        F.when(F.col("e").isNull(), F.col("_base")).otherwise(F.col(f"e.{label}")).alias(label))
+
+
+# ------------------------------------------------------------------- history
+
+def maintain_history(events: DataFrame, log: str, checkpoint: str, event_id: str = "update_id",
+                     available_now: bool = True) -> StreamingQuery:
+    """Append each batch's distinct events to ``log``, the store behind the versioned history.
+
+    Version numbers and validity intervals are derived when the history is
+    read, so an event arriving late simply closes and opens the right
+    intervals; repeated deliveries collapse on read.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates([event_id]).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(log)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, available_now)
+
+
+def current_history(spark: SparkSession, base: DataFrame, log: str, key: str, values: Sequence[str],
+                    event_id: str = "update_id") -> DataFrame:
+    """Every version of every key: ``base`` as version 0, then the logged events in event order."""
+    events = unique_events(spark.read.parquet(log).drop("batch_id"), event_id)
+    return change_history(base, events, key, values)
