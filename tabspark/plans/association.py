@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.text import title_feature
 from tabspark.operators import stats
-from tabspark.operators.profile import contingency_counts
 from tabspark.plans.prepare import CATEGORICAL, KEY, LABEL, NUMERIC, distinct_passengers, labelled_passengers, prepared_tables
 from tabspark.plans.review import DISTINCT_PASSENGERS_SQL, TITLE_FEATURE_SQL
 

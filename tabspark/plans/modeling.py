@@ -18,7 +18,6 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabspark.operators import trees
 from tabspark.plans import memo

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.missing import nan_to_null
 from tabspark.functions.text import deck_letter, ticket_prefix, title_feature, title_token
 from tabspark.operators import profile
-from tabspark.plans.prepare import KEY, LABEL, distinct_passengers, labelled_passengers
+from tabspark.plans.prepare import KEY, LABEL, labelled_passengers
 from tabspark.session import run_folder
 from tabspark.sources import tables
 from tabspark.sources.tables import save_table
