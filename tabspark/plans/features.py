@@ -216,9 +216,24 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_holdout(labelled_passengers(spark, data_dir).select(KEY), KEY, SEED).select(KEY, "in_holdout")
 
 
+HOLDOUT_SPLIT_SQL = """WITH d AS (SELECT DISTINCT passenger_id FROM passengers WHERE survived IS NOT NULL),
+h AS (SELECT passenger_id, CAST(('0x' || substr(md5('holdout:123:' || CAST(passenger_id AS VARCHAR)), 1, 15)) AS BIGINT) AS h FROM d),
+r AS (SELECT passenger_id, row_number() OVER (ORDER BY h, passenger_id) AS pos, count(*) OVER () AS n FROM h)
+SELECT passenger_id, pos <= ceil(0.1 * n) AS in_holdout FROM r"""
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded stratified folds for ten- and five-fold cross-validation."""
     rows = labelled_passengers(spark, data_dir).select(KEY, LABEL)
     ten = seeded_folds(rows, KEY, LABEL, 10, SEED).select(F.lit(10).alias("k"), KEY, "fold")
     five = seeded_folds(rows, KEY, LABEL, 5, SEED).select(F.lit(5).alias("k"), KEY, "fold")
     return ten.unionByName(five)
+
+
+STRATIFIED_FOLDS_SQL = """WITH d AS (SELECT DISTINCT passenger_id, survived FROM passengers WHERE survived IS NOT NULL),
+f AS (SELECT k, passenger_id, survived,
+             CAST(('0x' || substr(md5('fold' || CAST(k AS VARCHAR) || ':123:' || CAST(passenger_id AS VARCHAR)), 1, 15)) AS BIGINT) AS h
+      FROM d, (VALUES (10), (5)) t(k))
+SELECT CAST(k AS INTEGER) AS k, passenger_id,
+       CAST((row_number() OVER (PARTITION BY k, survived ORDER BY h, passenger_id) - 1) % k AS INTEGER) AS fold
+FROM f"""
