@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.packing import pack_documents
+from tabspark.llm.passages import remove_repeats
 from tabspark.llm.shards import kd_shards
 from tabspark.llm.sketches import near_duplicates
 from tabspark.llm.warc import read_archives, write_archives
@@ -41,3 +42,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the documents that are edited copies of others, and the one to keep of each group."""
     return near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs more than once among all documents."""
+    return remove_repeats(_table(spark, sf_dir, "documents")).select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

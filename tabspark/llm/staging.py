@@ -6,7 +6,8 @@ recomputing (or worse, recomputing differently) everything before them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabspark.session import run_folder
 
@@ -17,3 +18,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of a staged table whose rows sum to at most ``limit`` bytes; beyond that it is shuffled."""
+    total = df.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df
