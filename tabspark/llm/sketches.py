@@ -11,9 +11,10 @@ values, and therefore at least one among the rarest ``size - need + 1`` values o
 either sketch.  Only those are indexed: a phrase that a third of all documents
 quote is the last to be looked up, and no list or pair is capped.
 
-Copies with equal shingle sets are one class from the start.  Classes are first
-compared with one pivot each, which joins the bulk of any large family; the
-second round compares only documents that are still in different components.
+Copies with equal shingle sets are one class from the start.  Lists give the
+families of documents whose sketches overlap enough; within a family the full
+shingle sets are compared.  Both steps report spanning links only, so a family of
+thousands of copies never turns into millions of pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.llm.blocks import link_batch, meeting_blocks, spanning_links, whole_groups
 from tabspark.llm.components import connected_components
 from tabspark.llm.staging import staged
 from tabspark.llm.textbuf import Substrings, mixed, slices, text_bytes, word_spans
@@ -32,6 +34,7 @@ from tabspark.llm.textbuf import Substrings, mixed, slices, text_bytes, word_spa
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 32
 SHARED = 0.375
+_PADDING = np.array([2**64 - 1, 2**64 - 2], np.uint64)  # ends the short sketches of either side of a comparison
 
 
 def shingle_sets(column: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -69,15 +72,61 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterato
             ["doc_id", "n_shingles", "key1", "key2", "sketch"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full shingle sets overlap enough."""
-    for batch in slices(batches, "text_a"):
-        keep = np.zeros(batch.num_rows, bool)
-        pairs = zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words), strict=True)
-        for i, (x, y) in enumerate(pairs):
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+def _estimated(sketch: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``others`` share enough with ``sketch``, judged by the smallest values of each union."""
+    both = np.concatenate([np.broadcast_to(sketch, others.shape), others], axis=1)
+    both.sort(axis=1)
+    real = both < _PADDING[1]
+    again = np.zeros(both.shape, bool)
+    again[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
+    rank = np.cumsum(real & ~again, axis=1)
+    shared = (again & (rank <= size)).sum(axis=1)
+    return shared >= np.minimum(rank[:, -1], size) * SHARED
+
+
+def _families(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Spanning links between the members of each inverted list whose sketches overlap enough."""
+    for table, offsets in whole_groups(batches):
+        nodes, values = table.column("node").to_numpy(), table.column("sketch").combine_chunks()
+        counts = np.diff(values.offsets.to_numpy())
+        sketches = np.full((len(nodes), size), _PADDING[0])
+        sketches[np.arange(size) < counts[:, None]] = values.flatten().to_numpy().view(np.uint64)
+        others = np.where(sketches == _PADDING[0], _PADDING[1], sketches)
+        two = offsets[:-1][np.diff(offsets) == 2]
+        near = two[_estimated(sketches[two], others[two + 1], size)]
+        pairs = [(i, i + 1) for i in near.tolist()]
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            if b - a > 2:
+                found = spanning_links(b - a, lambda i, rest, a=a: _estimated(sketches[a + i], others[a + rest], size))
+                pairs.extend((a + i, a + j) for i, j in found)
+        yield link_batch(nodes, pairs)
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Spanning links between the members of each family whose full shingle sets overlap enough."""
+    for table, offsets in whole_groups(batches):
+        nodes = table.column("node").to_numpy()
+        sets = [values for part in slices(iter(table.to_batches())) for values in shingle_sets(part.column("text"), words)]
+        # another text under the same repeated doc_id stands for nothing: it gets a set of its own
+        sums = np.array([values.sum(dtype=np.uint64) for values in sets]).view(np.int64)
+        for i in np.flatnonzero(sums != table.column("key1").to_numpy()):
+            sets[i] = mixed(np.array([i], np.uint64))
+        pairs = []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            codes = np.unique(np.concatenate(sets[a:b]), return_inverse=True)[1]
+            sizes = np.array([len(values) for values in sets[a:b]])
+            begins = np.cumsum(sizes) - sizes
+            marked = np.zeros(codes.max() + 1, np.int64)
+
+            def linked(i: int, rest: np.ndarray, codes=codes, sizes=sizes, begins=begins, marked=marked) -> np.ndarray:
+                own = codes[begins[i]:begins[i] + sizes[i]]
+                marked[own] = 1
+                both = np.add.reduceat(marked[codes], begins)[rest]
+                marked[own] = 0
+                return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
+
+            pairs.extend((a + i, a + j) for i, j in spanning_links(b - a, linked))
+        yield link_batch(nodes, pairs)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS, sketch_size: int = SKETCH_SIZE) -> DataFrame:
@@ -100,48 +149,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = SHINGLE_WOR
         .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     entries = classes.select("node", "size", F.explode("sketch").alias("value"))
-    lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.min("node").alias("pivot")).where("length > 1")
-    rarest = F.slice("values", F.lit(1), F.size("values") - F.col("surplus"))
-    need = F.ceil(F.least("size", F.lit(sketch_size)) * SHARED)
+    lists = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    surplus = F.ceil(F.least("size", F.lit(sketch_size)) * SHARED).cast("int") - 1
     # values found in no other sketch are the rarest of all; what is left of the indexed part are the rarest shared ones
-    index = staged(
-        entries.join(lists, "value").groupBy("node", "size")
-        .agg(F.array_sort(F.collect_list(F.struct("length", "value", "pivot"))).alias("values"))
-        .withColumn("surplus", (need - 1).cast("int"))
-        .where(F.size("values") > F.col("surplus"))
-        .select("node", "size", F.explode(rarest).alias("v")).select("node", "size", "v.value", "v.pivot"), "index")
-
-    texts = staged(
-        classes.select("node", "first_id", "key1", "key2").join(index.select("node").distinct(), "node", "left_semi")
-        .join(docs, F.col("first_id").eqNullSafe(F.col("doc_id"))).select("node", "text"), "texts")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            lambda batches: _confirm(batches, words, percent), "a long, b long")
-
-    votes = index.where("node <> pivot").groupBy("node", "pivot").count()
-    stars = votes.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).withColumnRenamed("node", "a")
-    links = staged(confirmed(stars), "links")
-    labels = connected_components(links)
-
-    placed = staged(
-        index.join(labels, "node", "left").select("node", "size", "value", F.coalesce("component", "node").alias("part")), "placed")
-    mixed_lists = placed.groupBy("value").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("value")
-    open_rows = placed.join(mixed_lists, "value")
-    left = open_rows.select("value", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "part")])
-    right = open_rows.select("value", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "part")])
-    near_sizes = (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-    crossing = left.join(right, "value").where((F.col("part_a") < F.col("part_b")) & near_sizes).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    sketch_a = classes.select(F.col("node").alias("a"), F.col("sketch").alias("sa"))
-    sketch_b = classes.select(F.col("node").alias("b"), F.col("sketch").alias("sb"))
-    # the smallest values of the united sketches are a sample of the union; the share found in both estimates the similarity
-    union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, sketch_size)
-    shared = F.size(F.array_intersect(F.array_intersect("sa", "sb"), union))
-    likely = crossing.join(sketch_a, "a").join(sketch_b, "b").where(shared >= F.size(union) * SHARED).select("a", "b")
-    links = links.union(staged(confirmed(likely), "links"))
+    index = (
+        entries.join(lists, "value").groupBy("node", "size").agg(F.array_sort(F.collect_list(F.struct("length", "value"))).alias("values"))
+        .where(F.size("values") > surplus)
+        .select("node", F.explode(F.slice("values", F.lit(1), F.size("values") - surplus)).alias("v")).select("node", "v.value", "v.length")
+        .join(classes.select("node", "sketch"), "node")
+    )
+    alike = meeting_blocks(index, "value", F.col("length"), "node").mapInArrow(lambda b: _families(b, sketch_size), "a long, b long")
+    families = connected_components(alike)
+    lengths = families.groupBy("component").agg(F.count(F.lit(1)).alias("length"))
+    texts = (
+        families.join(lengths, "component").join(classes.select("node", "first_id", "key1", "key2"), "node")
+        .join(docs, F.col("first_id").eqNullSafe(F.col("doc_id"))).select("component", "length", "node", "key1", "text")
+    )
+    links = meeting_blocks(texts, "component", F.col("length"), "node").drop("length").mapInArrow(
+        lambda b: _confirmed(b, words, percent), "a long, b long")
     labels = connected_components(links)
 
     named = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

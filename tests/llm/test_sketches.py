@@ -56,3 +56,12 @@ def test_empty_repeated_and_null_ids(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (None, "a b c d e f"), (9, None), (None, None)]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, schema)).collect()), key=repr)
     assert got == sorted([(4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False), (9, 0, 9, True), (None, 0, None, False)], key=repr)
+
+
+def test_large_groups_meet_in_blocks(spark, monkeypatch):
+    from tabspark.llm import blocks
+    monkeypatch.setattr(blocks.meeting_blocks, "__defaults__", (3,))
+    rows = made_up_rows()
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    assert got == by_brute_force(rows)
