@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.language import predicted_languages
 from tabspark.llm.packing import pack_documents
 from tabspark.llm.passages import remove_repeats
 from tabspark.llm.shards import kd_shards
 from tabspark.llm.sketches import near_duplicates
+from tabspark.llm.toxicity import toxic_documents
 from tabspark.llm.warc import read_archives, write_archives
 from tabspark.session import run_folder
 
@@ -47,3 +49,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every passage of 200 bytes or more that occurs more than once among all documents."""
     return remove_repeats(_table(spark, sf_dir, "documents")).select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def toxicity_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity with a reader trained on the labelled ones."""
+    return toxic_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def languages_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of every document from its bytes."""
+    return predicted_languages(_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")).select("doc_id", "held_out", "lang_pred", "score")
