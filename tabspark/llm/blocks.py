@@ -24,7 +24,7 @@ def meeting_blocks(rows: DataFrame, group: str, length: Column, member: str, blo
     dealt = rows.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: (j != F.col("_own")) | (F.col("_blocks") == 1))
     met = dealt.withColumn("_other", F.explode(others)).select(
-        F.col(group).alias("_group"), F.least("_own", "_other").alias("_block_a"), F.greatest("_own", "_other").alias("_block_b"),
+        F.col(group).alias("_group"), F.least("_own", "_other").alias("_block_a"), F.greatest("_own", "_other").alias("_block_b"), "_own", "_blocks",
         *[c for c in rows.columns if c != group])
     return met.repartition(*_KEYS).sortWithinPartitions(*_KEYS)
 

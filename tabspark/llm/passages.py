@@ -9,8 +9,8 @@ find such strings, and three steps keep them small enough for one task each:
 2. The strings of one anchor form a piece of text.  A piece that occurs again as a
    whole is repeated throughout.
 3. The other pieces, where a repeat begins or ends, are grouped by core.  Each group's
-   pieces are joined, the core counting as one symbol, and the suffix array of that text brings
-   equal strings side by side.
+   pieces are joined, what neighbouring strings have in common counting as one symbol,
+   and the suffix array of that text brings equal strings side by side.
 
 Strings are judged on the input, so overlapping repeats all count.
 """
@@ -32,6 +32,7 @@ from tabspark.llm.textbuf import Substrings, mixed, slices, text_bytes
 
 LENGTH = 200
 _SPREAD = 64  # strings look for their anchor among this many positions; a power of two
+_STEP = 16  # divides _SPREAD
 _GRAM = 16
 _PLACE_BITS = np.uint64(28)
 _ANCHORS = "row long, core long, piece long, low int, anchor int, high int"
@@ -98,43 +99,53 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 def _repeated_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """For every piece the runs of string starts, counted from its first, that another piece of its group has too."""
-    shared = length - _SPREAD + 1
+    common = length - _STEP + 1
     for table, offsets in whole_groups(batches):
-        codes, starts, sources, places = [], [], [], []
-        size = 0
-        group = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        for i, (before, text) in enumerate(zip(table.column("before").to_pylist(), table.column("bytes").to_pylist(), strict=True)):
-            symbols = np.frombuffer(text, np.uint8).astype(np.int64) + 1
-            # the shared core is one symbol; a zero ends the piece
-            codes += [symbols[:before], [257 + group[i]], symbols[before + shared:], [0]]
-            count = len(text) - length + 1
-            starts.append(np.arange(size, size + count))
-            sources.append(np.full(count, i))
-            places.append(np.arange(count))
-            size += len(text) - shared + 2
-        text = np.concatenate(codes).astype(np.int64)
-        starts, sources, places = map(np.concatenate, (starts, sources, places))
+        group = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)).tolist()
+        texts, before = table.column("bytes").to_pylist(), table.column("before").to_pylist()
+        counts = np.array([len(t) - length + 1 for t in texts])
+        flat = np.cumsum(counts) - counts
+        # strings that start within _STEP bytes of each other have most of their bytes in common, which then count as one symbol
+        inner: dict[tuple, list[tuple[int, int]]] = {}
+        for i, (g, anchor, text, count) in enumerate(zip(group, before, texts, counts.tolist(), strict=True)):
+            for near in range((anchor - count + 1) // _STEP * _STEP, anchor + 1, _STEP):
+                inner.setdefault((g, near, text[anchor - near:anchor - near + common]), []).append((i, near))
+        codes, starts, places, size = [], [], [], 0
+        for symbol, alike in enumerate(found for found in inner.values() if len(found) > 1):
+            for i, near in alike:
+                first, last = max(0, before[i] - near - _STEP + 1), min(before[i] - near, int(counts[i]) - 1)
+                middle = before[i] - near
+                text = np.frombuffer(texts[i], np.uint8).astype(np.int64) + 1
+                codes += [text[first:middle], [257 + symbol], text[middle + common:last + length], [0]]
+                starts.append(np.arange(size, size + last - first + 1))
+                places.append(np.arange(flat[i] + first, flat[i] + last + 1))
+                size += last + length - first - common + 2
+        if not codes:
+            continue
+        text, starts, places = (np.concatenate(part).astype(np.int64) for part in (codes, starts, places))
         owner = np.full(len(text), -1)
         owner[starts] = np.arange(len(starts))
         ordered = owner[suffix_array(text)]
         ordered = ordered[ordered >= 0]
-        strings = np.lib.stride_tricks.sliding_window_view(text, _SPREAD)  # a core and the bytes around it
+        strings = np.lib.stride_tricks.sliding_window_view(text, _STEP)  # a string: the common part and the bytes around it
         at = starts[ordered]
         equal = np.zeros(len(at) - 1, bool)
         for i in range(0, len(equal), 65536):
             step = at[i:i + 65537]
             equal[i:i + 65536] = (strings[step[:-1]] == strings[step[1:]]).all(axis=1)
-        repeated = np.zeros(len(starts), bool)
-        repeated[ordered[:-1][equal]] = True
-        repeated[ordered[1:][equal]] = True
+        repeated = np.zeros(counts.sum(), bool)
+        repeated[places[ordered[:-1][equal]]] = True
+        repeated[places[ordered[1:][equal]]] = True
         hits = np.flatnonzero(repeated)
         if not len(hits):
             continue
-        breaks = np.flatnonzero((np.diff(hits) != 1) | (np.diff(sources[hits]) != 0))
-        first, last = hits[np.append(0, breaks + 1)], hits[np.append(breaks, len(hits) - 1)]
+        sources = np.searchsorted(flat, hits, side="right") - 1
+        breaks = np.flatnonzero((np.diff(hits) != 1) | (np.diff(sources) != 0))
+        first, last = np.append(0, breaks + 1), np.append(breaks, len(hits) - 1)
+        owners = sources[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(table.column("core").to_numpy()[sources[first]]), pa.array(table.column("piece").to_numpy()[sources[first]]),
-             pa.array(places[first].astype(np.int32)), pa.array(places[last].astype(np.int32))], ["core", "piece", "from", "to"])
+            [pa.array(table.column("core").to_numpy()[owners]), pa.array(table.column("piece").to_numpy()[owners]),
+             pa.array((hits[first] - flat[owners]).astype(np.int32)), pa.array((hits[last] - flat[owners]).astype(np.int32))], ["core", "piece", "from", "to"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.decontaminate import find_leaks
+from tabspark.llm.forest import near_duplicate_vectors
 from tabspark.llm.language import predicted_languages
 from tabspark.llm.packing import pack_documents
 from tabspark.llm.passages import remove_repeats
@@ -59,3 +61,13 @@ def toxicity_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def languages_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document from its bytes."""
     return predicted_languages(_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain, also with other numbers and names."""
+    return find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings of one label that point almost the same way."""
+    return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
