@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabspark.llm.blocks import meeting_blocks, whole_groups
 from tabspark.llm.staging import broadcast_if_small, staged
@@ -35,6 +36,7 @@ _SPREAD = 64  # strings look for their anchor among this many positions; a power
 _STEP = 16  # divides _SPREAD
 _GRAM = 16
 _PLACE_BITS = np.uint64(28)
+_RESULTS = ("text", "row", "found", "n_bytes", "n_removed", "kept", "kept_sha256", "spans")
 _ANCHORS = "row long, core long, piece long, low int, anchor int, high int"
 
 
@@ -165,22 +167,24 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             removed.append(stop - start - len(kept[-1]))
             spans.append([{"start": a, "stop": b} for a, b in runs])
+        others = [c for c in batch.schema.names if c not in _RESULTS]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()),
+            [*batch.select(others).columns, pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()),
              pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
              pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))],
-            ["doc_id", "n_bytes", "n_removed", "kept", "kept_sha256", "spans"])
+            [*others, "n_bytes", "n_removed", "kept", "kept_sha256", "spans"])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Return ``doc_id, n_bytes, n_removed, spans, kept, kept_sha256`` for every row of ``docs(doc_id, text)``.
+    """Replace the text of ``docs(doc_id, text, ...)`` by ``n_bytes, n_removed, kept, kept_sha256, spans``.
 
     A byte is removed if it lies in a string of ``length`` bytes (80 at least) that also starts anywhere
     else, in the same text or another one; strings never cross texts.  ``spans`` are the maximal
     removed runs and ``kept`` the bytes left.  A null text is empty.  Rows that repeat both id and text
-    are texts of their own, so they lose every string; other columns are ignored.
+    are texts of their own, so they lose every string.  Other columns stay, but for those named like the results.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    others = [F.col(c) for c in docs.columns if c not in _RESULTS]
+    docs = docs.select(*others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     cores = docs.select("text").mapInArrow(lambda b: _cores(b, length), "core long, times long")
     repeated = staged(cores.groupBy("core").agg(F.sum("times").alias("times")).where("times > 1").select("core"), "cores")
@@ -203,5 +207,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = pieces.join(whole.union(part), ["core", "piece"]).groupBy("row").agg(
         F.collect_set(F.struct((F.col("low") + F.col("from")).cast("long").alias("start"), (F.col("low") + F.col("to") + length).cast("long").alias("stop"))).alias("found"))
     found = staged(found, "found")
-    return docs.join(broadcast_if_small(found, 64 + 32 * F.size("found")), "row", "left").mapInArrow(
-        _without, "doc_id long, n_bytes long, n_removed long, kept binary, kept_sha256 string, spans array<struct<start: long, stop: long>>")
+    results = "n_bytes long, n_removed long, kept binary, kept_sha256 string, spans array<struct<start: long, stop: long>>"
+    schema = StructType([*docs.select(*others).schema.fields, *StructType.fromDDL(results).fields])
+    return docs.join(broadcast_if_small(found, 64 + 32 * F.size("found")), "row", "left").mapInArrow(_without, schema)

@@ -74,6 +74,13 @@ class Encoder:
         begins[order] = np.cumsum(sizes[order]) - sizes[order]
         return np.concatenate(ids), begins, sizes, place, np.searchsorted(starts, offsets)
 
+    def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Number of ids of each text."""
+        if not len(data):
+            return np.zeros(len(offsets) - 1, np.int64)
+        _, _, sizes, place, first = self._pieces(data, offsets)
+        return np.diff(np.append(0, np.cumsum(sizes[place]))[first])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin."""
         if not len(data):
