@@ -89,7 +89,7 @@ class SegmentTree:
 
 
 def _build(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, limit=1 << 22):
+    for batch in slices(batches, limit=1 << 21):
         data, offsets = text_bytes(batch.column("text"))
         starts, first = _segment_starts(data, offsets)
         bounds = np.append(starts, len(data))

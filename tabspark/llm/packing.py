@@ -68,7 +68,7 @@ def hilbert_keys(cells: np.ndarray, levels: int = LEVELS) -> np.ndarray:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, limit=1 << 22):
+    for batch in slices(batches, limit=1 << 21):
         data, offsets = text_bytes(batch.column("text"))
         ids, first = encoder(folder).encode(data, offsets)
         vectors = document_vectors(data, offsets)
