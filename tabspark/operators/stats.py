@@ -75,8 +75,17 @@ def association_with_target(df: DataFrame, features: Sequence[str], target: str)
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("a")) for f in features]))
     long = df.select(pairs.alias("p"), F.col(target).cast("string").alias("b")).select("p.*", "b")
     cells = long.where(F.col("a").isNotNull() & F.col("b").isNotNull()).groupBy("feature", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-    return chi_square_cells(cells, ["feature"]).select(
+    found = chi_square_cells(cells, ["feature"]).select(
         "feature", "n", "levels", "chi2", "dof", "p_value", "v_squared", "cramers_v")
+    return _every(df, ["feature"], [(f,) for f in features], found, ["n", "levels"])
+
+
+def _every(df: DataFrame, keys: list[str], wanted: list[tuple], found: DataFrame, counts: list[str]) -> DataFrame:
+    """One row per wanted key: a column or pair without usable rows has zero counts and null statistics."""
+    table = df.sparkSession.createDataFrame(wanted, ", ".join(f"{k} string" for k in keys))
+    kinds = dict(found.dtypes)
+    return F.broadcast(table).join(found, keys, "left").withColumns(
+        {c: F.coalesce(c, F.lit(0).cast(kinds[c])) for c in counts}).select(found.columns)
 
 
 def association_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +104,7 @@ def association_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     half = chi_square_cells(cells, ["col_a", "col_b"]).select("col_a", "col_b", "n", "chi2", "v_squared", "cramers_v")
     mirror = half.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "chi2", "v_squared", "cramers_v")
-    return half.unionByName(mirror)
+    return _every(df, ["col_a", "col_b"], [(a, b) for a in cols for b in cols], half.unionByName(mirror), ["n"])
 
 
 # --------------------------------------------------------------------- ANOVA
@@ -129,7 +138,8 @@ def anova(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) ->
     out = per.select(
         "cat_column", "num_column", "n", "groups",
         (k - 1).cast("int").alias("dof_between"), (n - k).cast("bigint").alias("dof_within"), f.alias("f"))
-    return out.withColumn("p_value", f_upper(F.col("f"), _d("dof_between"), _d("dof_within")))
+    out = out.withColumn("p_value", f_upper(F.col("f"), _d("dof_between"), _d("dof_within")))
+    return _every(df, ["cat_column", "num_column"], [(c, m) for c in categorical for m in numeric], out, ["n", "groups"])
 
 
 # --------------------------------------------------------------- correlation

@@ -11,17 +11,14 @@ Three levers keep tuning affordable on any table size:
   nodes holding fewer than s rows, is exactly the tree grown with those
   limits.  One fit serves every (max_depth, min_samples_split) pair.
 * Prefixes.  The first k trees of a boosted ensemble are exactly the k-round
-  model.  The first k trees of a seeded forest are a k-tree forest with the
-  same settings (each tree has its own bootstrap and feature draws); it
-  equals a direct k-tree fit in distribution, not tree by tree.
+  model.
 
-Pruned trees and prefixes are scored from the fitted model's node table
-(read from its saved form) joined to each row's leaf ids (``leafCol``).
+Pruned trees are scored from the fitted model's node table (read from its saved
+form) joined to each row's leaf ids (``leafCol``).
 """
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_ENGINE_DEPTH = 30
+TRAINING_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -79,18 +77,27 @@ def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", weight: str
     if weight:
         total = rows.agg(F.sum(weight)).first()[0] or 0.0
         fraction = max(spec.min_leaf - 0.5, 0.0) / total if total else 0.0
-        est.setWeightCol(weight).setMinInstancesPerNode(1).setMinWeightFractionPerNode(min(fraction, 0.499))
+        est.setWeightCol(weight).setMinInstancesPerNode(1)
+        if fraction < 0.5:
+            est.setMinWeightFractionPerNode(fraction)
+        else:
+            est.setMaxDepth(0)  # no split leaves enough rows on both sides
     else:
         est.setMinInstancesPerNode(spec.min_leaf)
     return est.fit(rows)
 
 
-def fit_forest(rows: DataFrame, spec: ForestSpec, label: str = "label", features: str = "features"):
-    """Bagged Gini trees with the square root of the feature count tried per split."""
+def fit_forest(rows: DataFrame, spec: ForestSpec, label: str = "label", weight: str | None = None, features: str = "features"):
+    """Bagged Gini trees with the square root of the feature count tried per split.
+
+    With ``weight``, rows are distinct profiles and the bootstrap draws profiles, each with all its rows.
+    """
     est = RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=spec.n_trees,
                                  maxDepth=engine_depth(spec.max_depth), featureSubsetStrategy="sqrt",
                                  impurity="gini", bootstrap=True, subsamplingRate=1.0, maxBins=32,
-                                 minInstancesPerNode=1, seed=spec.seed, cacheNodeIds=True)
+                                 minInstancesPerNode=1, seed=spec.seed, cacheNodeIds=True, maxMemoryInMB=512)
+    if weight:
+        est.setWeightCol(weight)
     return est.fit(rows)
 
 
@@ -104,11 +111,14 @@ def fit_boosting(rows: DataFrame, spec: BoostSpec, label: str = "label", weight:
     return est.fit(rows)
 
 
-def stable_layout(rows: DataFrame, key: str, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Partition by key into a count set by the data, sorted inside, so seeded ensembles repeat exactly."""
-    n = rows.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    return rows.repartition(parts, key).sortWithinPartitions(key)
+def stable_layout(rows: DataFrame, *keys: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Partition and sort by ``keys``, so that seeded ensembles repeat exactly.
+
+    Their random draws go by partition, so the number of partitions is part of the
+    seed: it is fixed, whatever the number of rows.  Raise it for tables whose
+    partitions would not fit an executor.
+    """
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 # ---------------------------------------------------------------- node table
@@ -165,19 +175,6 @@ def pruned_importances(nodes: list[dict], max_depth: int, min_split: float, n_fe
     return [v / total for v in imp] if total > 0 else imp
 
 
-def leaf_scores(nodes: DataFrame) -> DataFrame:
-    """Per (treeID, leaf rank): the leaf's class-1 minus class-0 probability and its raw prediction."""
-    from pyspark.sql import Window
-    leaves = nodes.where(F.col("leftChild") < 0)
-    total = F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)
-    return leaves.select(
-        "treeID",
-        (F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1).alias("leaf"),
-        F.when(total > 0, (F.col("impurityStats")[1] - F.col("impurityStats")[0]) / total).otherwise(0.0).alias("margin"),
-        F.col("prediction").alias("value"),
-    )
-
-
 def leaf_ids(model, rows: DataFrame, key: str, features: str = "features") -> DataFrame:
     """(key, treeID, leaf) for every row and tree of a fitted tree model."""
     scored = model.copy().setLeafCol("_leaf").transform(rows.select(key, features))

@@ -7,28 +7,26 @@ are reused only while the input files keep their size and modification time.
 
 from __future__ import annotations
 
-import os
 import threading
 
 _LOCK = threading.Lock()
 _STORE: dict = {}
 
 
-def _fingerprint(data_dir: str) -> tuple:
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return (data_dir,)
-    path = data_dir[5:] if data_dir.startswith("file:") else data_dir
-    stats = []
-    for root, _, files in os.walk(path):
-        for name in sorted(files):
-            st = os.stat(os.path.join(root, name))
-            stats.append((name, st.st_size, st.st_mtime_ns))
-    return (os.path.abspath(path), tuple(stats))
+def _fingerprint(spark, data_dir: str) -> tuple:
+    """Path, size and time of every file below the folder, as its own file system tells them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def remember(spark, name: str, data_dir: str, compute):
     """``compute()`` once per (session, name, input folder state) in this process."""
-    key = (spark.sparkContext.applicationId, name, _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, name, _fingerprint(spark, data_dir))
     with _LOCK:
         if key in _STORE:
             return _STORE[key]

@@ -31,6 +31,7 @@ from tabspark.sources.tables import save_table
 
 TARGET = "label"
 WEIGHT = "weight"
+PROFILE_PARTITIONS = 2  # profiles are few, and many forests are fitted side by side
 PREDICTION_ROWS = "passenger_id bigint, survived int, prediction int"
 
 
@@ -135,10 +136,16 @@ class FoldedRows:
     k: int
 
 
+def profiles_by_fold(with_folds: DataFrame, encoder) -> DataFrame:
+    """Encoded distinct profiles of each fold with their row counts, laid out for repeatable forests."""
+    grouped = with_folds.groupBy(*MODEL_FEATURES, TARGET, "fold").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    return encoder.transform(trees.stable_layout(grouped, *MODEL_FEATURES, TARGET, "fold", partitions=PROFILE_PARTITIONS)).select("features", TARGET, WEIGHT, "fold")
+
+
 def folded(rows: DataFrame, k: int, encoder_rows: DataFrame | None = None) -> FoldedRows:
     encoder = indicator_encoder(True).fit(encoder_rows if encoder_rows is not None else rows)
     with_folds = stratified_folds(rows, KEY, LABEL, k, SEED)
-    frame = trees.stable_layout(encoder.transform(with_folds), KEY).persist()
+    frame = profiles_by_fold(with_folds, encoder).persist()
     frame.count()
     return FoldedRows(frame, encoder.lineage(), k)
 
@@ -151,11 +158,15 @@ def slice_features(frame: DataFrame, lineage, keep: list[str]) -> DataFrame:
 
 def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: list[str] | None = None) -> tuple[int, float]:
     frame = data.frame if keep is None else slice_features(data.frame, data.lineage, keep)
-    model = trees.fit_forest(frame.where(F.col("fold") != fold), spec, TARGET)
-    test = frame.where(F.col("fold") == fold)
-    pred = model.transform(test)
-    row = pred.agg(F.count(F.lit(1)), F.avg((F.col(TARGET) == F.col("prediction")).cast("double"))).first()
-    return int(row[0]), float(row[1]) if row[1] is not None else float("nan")
+    return forest_accuracy(frame, fold, spec)
+
+
+def forest_accuracy(profiles: DataFrame, fold: int, spec: ForestSpec) -> tuple[int, float]:
+    """Rows of one fold, and the share of them that a forest fitted on the other folds gets right."""
+    model = trees.fit_forest(profiles.where(F.col("fold") != fold), spec, TARGET, WEIGHT)
+    right = F.sum(F.when(F.col(TARGET) == F.col("prediction"), F.col(WEIGHT)).otherwise(0.0))
+    row = model.transform(profiles.where(F.col("fold") == fold)).agg(F.sum(WEIGHT).alias("n"), right.alias("right")).first()
+    return int(row.n or 0), row.right / row.n if row.n else float("nan")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,35 +339,18 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5)
 
 
 def forest_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5) -> list[float]:
-    """Mean fold accuracy of every forest candidate: one fit of the largest size per (depth, fold)."""
+    """Mean fold accuracy of every forest candidate, each fitted with its own number of trees."""
     specs = [forest_spec(p) for p in grid]
-    with_folds = stratified_folds(train, KEY, LABEL, k, SEED)
     encoder = indicator_encoder(True).fit(train)
-    frame = trees.stable_layout(encoder.transform(with_folds), KEY).persist()
-    biggest = max(s.n_trees for s in specs)
-    sizes = sorted({s.n_trees for s in specs})
-    folder = run_folder(spark, "forest_cv")
-
-    def run(job):
-        depth, fold = job
-        model = trees.fit_forest(frame.where(F.col("fold") != fold), ForestSpec(biggest, depth, SEED), TARGET)
-        scores = trees.leaf_scores(trees.node_table(spark, model, f"{folder}/d{depth}-f{fold}"))
-        test = frame.where(F.col("fold") == fold)
-        leaves = trees.leaf_ids(model, test, KEY).join(scores, ["treeID", "leaf"])
-        margins = leaves.groupBy(KEY).agg(*[
-            F.sum(F.when(F.col("treeID") < n, F.col("margin")).otherwise(0.0)).alias(f"m{n}") for n in sizes])
-        judged = margins.join(test.select(KEY, TARGET), KEY)
-        row = judged.agg(*[F.avg(((F.col(f"m{n}") > 0).cast("double") == F.col(TARGET)).cast("double")).alias(f"a{n}")
-                           for n in sizes]).first()
-        return {(depth, n): row[f"a{n}"] for n in sizes}
-
-    jobs = [(d, fold) for d in sorted({trees.engine_depth(s.max_depth) for s in specs}) for fold in range(k)]
+    profiles = profiles_by_fold(stratified_folds(train, KEY, LABEL, k, SEED), encoder).persist()
+    distinct = {(s.n_trees, trees.engine_depth(s.max_depth)) for s in specs}
+    # the largest fits first, so that the pool does not end on one of them
+    jobs = [(n, d, fold) for n, d in sorted(distinct, reverse=True) for fold in range(k)]
     found: dict = {}
-    for part, got in zip(jobs, parallel_map(run, jobs)):
-        for (d, n), a in got.items():
-            found.setdefault((d, n), []).append(a)
-    frame.unpersist()
-    return [sum(found[(trees.engine_depth(s.max_depth), s.n_trees)]) / k for s in specs]
+    for (n, d, _), (_, score) in zip(jobs, parallel_map(lambda j: forest_accuracy(profiles, j[2], ForestSpec(j[0], j[1], SEED)), jobs)):
+        found.setdefault((n, d), []).append(score)
+    profiles.unpersist()
+    return [sum(found[s.n_trees, trees.engine_depth(s.max_depth)]) / k for s in specs]
 
 
 def tune(spark: SparkSession, data_dir: str, model: str, split=None) -> Tuning:

@@ -1,4 +1,4 @@
-"""Writing predictions as a CSV folder with a header."""
+"""CSV files with a header: written from a table, and read with an explicit schema."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """
     if replace and not made_here(path):
         raise ValueError(f"refusing to replace {path}: it was not created by this run")
-    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder with a header using an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    """Read CSV files with a header using an explicit schema; quotes inside quoted fields are doubled."""
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", True).csv(path)

@@ -30,16 +30,16 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 # ------------------------------------------------------- hourly change counts
 
 def hourly_change_counts(events: DataFrame, table: str, checkpoint: str, time: str = "changed_at",
-                         arrived: str = "received_at", event_id: str = "update_id", op: str = "op",
-                         dedupe_delay: str = HOUR, available_now: bool = True) -> StreamingQuery:
+                         event_id: str = "update_id", op: str = "op", available_now: bool = True) -> StreamingQuery:
     """Count events per one-hour window of event time and operation.
 
-    A repeated delivery (same event id, same arrival time) counts once even
-    across batches; the dedupe state expires ``dedupe_delay`` after arrival.
+    A repeated delivery (same event id) counts once even across batches, and no
+    event is ever too late, so the state keeps every event id: use a state store
+    on disk for long feeds.
     Windows keep their state, so late events still count in their hour.
     Each batch appends the updated counts to ``table``.
     """
-    unique = events.withWatermark(arrived, dedupe_delay).dropDuplicatesWithinWatermark([event_id])
+    unique = events.dropDuplicates([event_id])
     counts = unique.groupBy(F.window(time, HOUR).alias("w"), op).agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
