@@ -11,13 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.staging import staged
 from tabspark.operators.positions import with_group_ranks
 
-_TIE_BITS, _VALUE_BITS, _STEP_BITS = 42, 20, 12
+_TIE_BITS, _VALUE_BITS = 42, 20
+_NO_KEY = 1 << (_TIE_BITS + _VALUE_BITS)  # above every key
+_HISTOGRAM_BITS = 18  # all histograms of one step together have about this many bins, as a power of two, or 16 per node
 
 
 def _axis_keys(rows: DataFrame, axes: Mapping[str, Column], tie: Column) -> DataFrame:
@@ -32,40 +35,43 @@ def _axis_keys(rows: DataFrame, axes: Mapping[str, Column], tie: Column) -> Data
     return named.withColumn("keys", F.array(*keys)).drop(*[f"_x{i}" for i in range(len(axes))])
 
 
-def _cuts(rows: DataFrame, nodes: dict[int, int], axis_count: int) -> list[tuple[int, int, int, int]]:
-    """For every node to split: its axis, the key where its right part begins, and that part's node number."""
-    spark = rows.sparkSession
+def _of_node(values: Mapping[int, int], missing: int) -> Column:
+    """What ``values`` holds for the node of a row, from one constant; nodes are never more than shards."""
+    table = ",".join(str(values.get(n, missing)) for n in range(max(values) + 1))
+    return F.coalesce(F.get(F.split(F.lit(table), ",").cast("array<bigint>"), F.col("node")), F.lit(missing))
+
+
+def _cuts(rows: DataFrame, nodes: dict[int, int], axis_count: int) -> dict[int, tuple[int, int]]:
+    """For every node to split: its axis, and the key where its right part begins."""
     values = [F.shiftright(F.col("keys")[i], _TIE_BITS) for i in range(axis_count)]
     ranges = rows.groupBy("node").agg(F.sum("size").alias("total"), *[(F.max(v) - F.min(v)).alias(f"w{i}") for i, v in enumerate(values)]).collect()
-    done, open_nodes = [], {}
+    axes, lows, goals, enough, cuts = {}, {}, {}, {}, {}
     for r in ranges:
         shards = nodes[r.node]
         if shards > 1:
             widths = [r[f"w{i}"] for i in range(axis_count)]
-            goal = r.total * (shards // 2) / shards
-            open_nodes[r.node] = (widths.index(max(widths)), 0, _TIE_BITS + _VALUE_BITS, goal, r.total / shards / 5000)
-    while open_nodes:
-        steps = spark.createDataFrame([(n, a, lo, bits, max(0, bits - _STEP_BITS)) for n, (a, lo, bits, _, _) in open_nodes.items()],
-                                      "node int, axis int, lo long, bits int, shift int")
-        offset = F.col("key") - F.col("lo")
-        bins = (
-            rows.join(F.broadcast(steps), "node").withColumn("key", F.expr("keys[axis]"))
-            .where((offset >= 0) & (F.expr("shiftright(key - lo, bits)") == 0))
-            .groupBy("node", F.expr("shiftright(key - lo, shift)").alias("bin")).agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("n"))
-            .withColumn("before", F.expr("sum(weight) over (partition by node order by bin) - weight"))
-        )
-        goals = spark.createDataFrame([(n, float(goal)) for n, (_, _, _, goal, _) in open_nodes.items()], "node int, goal double")
-        picked = bins.join(F.broadcast(goals), "node").where("before <= goal").groupBy("node").agg(
-            F.max(F.struct("bin", "before", "weight", "n")).alias("b")).select("node", "b.*").collect()
-        for r in picked:
-            axis, lo, bits, goal, enough = open_nodes.pop(r.node)
-            shift = max(0, bits - _STEP_BITS)
-            start, rest = lo + (r.bin << shift), goal - r.before
-            if r.n <= 1 or shift == 0 or r.weight <= enough:
-                done.append((r.node, axis, start + (1 << shift) if rest * 2 > r.weight else start, r.node + nodes[r.node] // 2))
+            axes[r.node], lows[r.node] = widths.index(max(widths)), 0
+            goals[r.node], enough[r.node] = r.total * (shards // 2) / shards, r.total / shards / 5000
+    bits = _TIE_BITS + _VALUE_BITS
+    while lows:
+        shift = max(0, bits - max(4, min(16, _HISTOGRAM_BITS - len(lows).bit_length())))
+        offset = F.get("keys", _of_node(axes, 0).cast("int")) - _of_node(lows, _NO_KEY)
+        inside = (offset >= 0) & (F.shiftright(offset, bits) == 0)
+        bins = rows.select("node", "size", F.when(inside, F.shiftright(offset, shift)).alias("bin")).groupBy("node", "bin").agg(
+            F.sum("size").alias("weight"), F.count(F.lit(1)).alias("n")).where("bin is not null").toArrow().sort_by([("node", "ascending"), ("bin", "ascending")])
+        node, place, weight, count = (bins.column(c).to_numpy() for c in ("node", "bin", "weight", "n"))
+        for n, low in list(lows.items()):
+            own = slice(*np.searchsorted(node, [n, n + 1]))
+            before = np.cumsum(weight[own]) - weight[own]
+            at = int(np.searchsorted(before, goals[n], side="right")) - 1
+            heavy, start, rest = int(weight[own][at]), low + (int(place[own][at]) << shift), goals[n] - float(before[at])
+            if count[own][at] <= 1 or shift == 0 or heavy <= enough[n]:
+                cuts[n] = axes[n], start + (1 << shift) if rest * 2 > heavy else start
+                del lows[n]
             else:
-                open_nodes[r.node] = (axis, start, shift, rest, enough)
-    return done
+                lows[n], goals[n] = start, rest
+        bits = shift
+    return cuts
 
 
 def kd_shards(docs: DataFrame, axes: Mapping[str, Column], shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
@@ -91,12 +97,12 @@ def kd_shards(docs: DataFrame, axes: Mapping[str, Column], shards: int | None =
         cuts = _cuts(rows, nodes, len(axes))
         if not cuts:
             break
-        for node, _, _, right in cuts:
-            nodes[right] = nodes[node] - nodes[node] // 2
+        right = {}
+        for node in cuts:
+            right[node] = node + nodes[node] // 2
+            nodes[right[node]] = nodes[node] - nodes[node] // 2
             nodes[node] //= 2
-        # a cut per node: no more rows than there are shards
-        table = rows.sparkSession.createDataFrame(cuts, "node int, axis int, start long, right_node int")
-        moved = F.when(F.expr("keys[axis] >= start"), F.col("right_node")).otherwise(F.col("node"))
-        rows = staged(rows.join(F.broadcast(table), "node", "left").select("doc_id", "size", "text_crc32", "keys", moved.alias("node")), "nodes")
+        beyond = F.get("keys", _of_node({n: axis for n, (axis, _) in cuts.items()}, 0).cast("int")) >= _of_node({n: start for n, (_, start) in cuts.items()}, _NO_KEY)
+        rows = staged(rows.withColumn("node", F.when(beyond, _of_node(right, 0).cast("int")).otherwise(F.col("node"))), "nodes")
     placed = rows.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"))
     return with_group_ranks(placed, ["shard"], ["doc_id", "text_crc32"], "slot").withColumn("slot", F.col("slot") - 1)
