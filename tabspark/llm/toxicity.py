@@ -41,7 +41,15 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begin = np.append(0, np.cumsum(counts))
     at = np.repeat(starts - begin[:-1], counts) + np.arange(begin[-1])
     mask = np.uint64(BUCKETS - 1)
-    return (hashes.hashes(starts, ends) & mask).astype(np.int64), np.searchsorted(bare, first), (groups[at] & mask).astype(np.int64), begin
+    return (hashes.hashes(starts, ends) & mask).astype(np.int32), np.searchsorted(bare, first), (groups[at] & mask).astype(np.int32), begin
+
+
+def _units_of_all(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_units`` of a whole sample, worked out a slice at a time, since hashing needs many times the bytes of its texts."""
+    parts = [_units(*text_bytes(b.column("text"))) for b in slices(iter([pa.record_batch([texts], names=["text"])]))] or [_units(*text_bytes(texts))]
+    words, first, groups, begin = zip(*parts, strict=True)
+    first, begin = (np.append(0, np.cumsum(np.concatenate([np.diff(x) for x in ends]))) for ends in (first, begin))
+    return np.concatenate(words), first, np.concatenate(groups), begin
 
 
 def _odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
@@ -142,17 +150,17 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> tuple[GatedReade
     will see those of new texts.  It learns from the window of each text that looks worst, and one at random.
     """
     rng = np.random.default_rng(seed)
-    words, first, groups, begin = _units(*text_bytes(texts))
+    words, first, groups, begin = _units_of_all(texts)
     text_of_word = np.repeat(np.arange(len(texts)), np.diff(first))
     text_of_group = np.repeat(text_of_word, np.diff(begin))
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    share = float((toxic.sum() + 0.5) / (len(toxic) + 1))
     odds, own = [], []
     for units, owner in ((words, text_of_word), (groups, text_of_group)):
         seen = np.unique(owner * BUCKETS + units)
         label = toxic[seen // BUCKETS]
-        counts = [np.bincount((seen % BUCKETS)[label == k], minlength=BUCKETS) for k in (1, 0)]
+        counts = [np.bincount((seen % BUCKETS)[label == k], minlength=BUCKETS).astype(np.float32) for k in (1, 0)]
         odds.append(_odds(*counts, share).astype(np.float32))
-        mine = toxic[owner]
+        mine = toxic.astype(np.float32)[owner]
         own.append(_odds(counts[0][units] - mine, counts[1][units] - (1 - mine), share).astype(np.float32))
     x, text = _windows(_inputs(np.arange(len(words)), np.arange(len(groups)), begin, own[0], own[1]), first)
     heat = x[:, :, :2].max(axis=1).sum(axis=1) + x[:, :, 0].clip(0).sum(axis=1)
