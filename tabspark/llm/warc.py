@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.staging import broadcast_if_small, staged
+
 PAGES_PER_FILE = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID_HEADER, _REFERS_HEADER = b"x-page-id", b"x-refers-to-page-id"
@@ -48,6 +50,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     firsts = rows.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
         F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").select("payload_digest", "_first")
     repeats = (F.col("payload_bytes") >= min_bytes) & F.col("_first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("_first"))
+    # the table of repeated payloads is small beside the pages, whose bodies then need no shuffle
+    firsts = broadcast_if_small(staged(firsts, "repeated-payloads"), F.lit(64))
     return rows.join(firsts, "payload_digest", "left").select(
         "page_id", "url", "payload", "payload_bytes", "payload_digest",
         F.when(repeats, "revisit").otherwise("response").alias("record_type"), F.when(repeats, F.col("_first")).alias("refers_to"))
