@@ -91,16 +91,18 @@ def _every(df: DataFrame, keys: list[str], wanted: list[tuple], found: DataFrame
 def association_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Chi-square and Cramer's V for every ordered pair of columns, diagonal included.
 
-    Each unordered pair is counted once (one exploded aggregate) and mirrored.
+    Rows with the same levels in all columns are counted first, so only distinct combinations
+    are repeated for the pairs; each unordered pair is counted once and mirrored.
     """
     cols = list(columns)
+    level = {c: F.col(f"_level{i}") for i, c in enumerate(cols)}
+    combinations = df.groupBy(*[F.col(c).cast("string").alias(f"_level{i}") for i, c in enumerate(cols)]).agg(F.count(F.lit(1)).alias("_times"))
     structs = [
-        F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-                 F.col(x).cast("string").alias("a"), F.col(y).cast("string").alias("b"))
+        F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), level[x].alias("a"), level[y].alias("b"))
         for i, x in enumerate(cols) for y in cols[i:]
     ]
-    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
-    cells = long.where(F.col("a").isNotNull() & F.col("b").isNotNull()).groupBy("col_a", "col_b", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    long = combinations.select(F.explode(F.array(*structs)).alias("p"), "_times").select("p.*", "_times")
+    cells = long.where(F.col("a").isNotNull() & F.col("b").isNotNull()).groupBy("col_a", "col_b", "a", "b").agg(F.sum("_times").alias("n"))
     half = chi_square_cells(cells, ["col_a", "col_b"]).select("col_a", "col_b", "n", "chi2", "v_squared", "cramers_v")
     mirror = half.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "chi2", "v_squared", "cramers_v")

@@ -23,7 +23,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, RandomForestClassifier)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,13 +174,7 @@ def pruned_importances(nodes: list[dict], max_depth: int, min_split: float, n_fe
     return [v / total for v in imp] if total > 0 else imp
 
 
-def leaf_ids(model, rows: DataFrame, key: str, features: str = "features") -> DataFrame:
-    """(key, treeID, leaf) for every row and tree of a fitted tree model."""
-    scored = model.copy().setLeafCol("_leaf").transform(rows.select(key, features))
-    leaf = F.col("_leaf")
-    if "Vector" in type(scored.schema["_leaf"].dataType).__name__:
-        arr = vector_to_array(leaf)
-    else:
-        arr = F.array(leaf)
-    return scored.select(key, F.posexplode(arr).alias("treeID", "leaf")).select(
-        key, "treeID", F.col("leaf").cast("int").alias("leaf"))
+def with_leaves(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``leaf`` that each one reaches in a fitted single tree."""
+    scored = model.copy().setLeafCol("leaf").transform(rows)
+    return scored.select(*rows.columns, F.col("leaf").cast("int").alias("leaf"))

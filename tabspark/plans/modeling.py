@@ -69,8 +69,7 @@ def tree_predict(spark: SparkSession, model, spec: TreeSpec, rows: DataFrame) ->
     nodes = [r.asDict(recursive=True) for r in trees.node_table(spark, model, run_folder(spark, "tree")).collect()]
     outcome = trees.pruned_leaf_outcomes(nodes, spec.max_depth, spec.min_split)
     table = spark.createDataFrame(list(outcome.items()), "leaf int, prediction int")
-    leaves = trees.leaf_ids(model, rows, KEY).select(KEY, "leaf")
-    return rows.join(leaves, KEY).join(table, "leaf").drop("leaf")
+    return trees.with_leaves(model, rows).join(table, "leaf").drop("leaf")
 
 
 def fit_and_score(spark: SparkSession, spec, train: DataFrame, test: DataFrame):
@@ -217,14 +216,14 @@ def eliminate(features: list[str], score_many) -> tuple[list[dict], list[dict]]:
     return rounds, log
 
 
-def elimination(spark: SparkSession, data_dir: str) -> tuple[list[dict], list[dict]]:
-    """Backward elimination over the model features: (one row per round, every subset score)."""
+def elimination(spark: SparkSession, data_dir: str, features=MODEL_FEATURES) -> tuple[list[dict], list[dict]]:
+    """Backward elimination that starts from ``features``: (one row per round, every subset score)."""
     def compute():
         data = folded(study_rows(spark, data_dir), 10)
-        result = eliminate(list(MODEL_FEATURES), lambda sets: subset_scores(data, sets))
+        result = eliminate(list(features), lambda sets: subset_scores(data, sets))
         data.frame.unpersist()
         return result
-    return memo.remember(spark, "elimination", data_dir, compute)
+    return memo.remember(spark, f"elimination:{','.join(features)}", data_dir, compute)
 
 
 ROUND_SCHEMA = "round int, removed string, score double, features_left array<string>"
@@ -309,7 +308,6 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5)
     with_folds = stratified_folds(train, KEY, LABEL, k, SEED)
     encoder = indicator_encoder(True).fit(train)
     profiles = weighted(with_folds, encoder, extra=("fold",)).persist()
-    tests = encoder.transform(with_folds).persist()
     deepest = max(s.max_depth for s in specs)
     folder = run_folder(spark, "tree_cv")
 
@@ -322,10 +320,9 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5)
             if s.min_leaf == leaf:
                 outcomes += [(ci, lf, p) for lf, p in trees.pruned_leaf_outcomes(nodes, s.max_depth, s.min_split).items()]
         table = spark.createDataFrame(outcomes, "candidate int, leaf int, prediction int")
-        test = tests.where(F.col("fold") == fold)
-        leaves = trees.leaf_ids(model, test, KEY).select(KEY, "leaf").join(test.select(KEY, TARGET), KEY)
-        accs = leaves.join(table, "leaf").groupBy("candidate").agg(
-            F.avg((F.col("prediction") == F.col(TARGET)).cast("double")).alias("acc")).collect()
+        reached = trees.with_leaves(model, profiles.where(F.col("fold") == fold)).groupBy("leaf", TARGET).agg(F.sum(WEIGHT).alias(WEIGHT))
+        right = F.sum(F.when(F.col("prediction") == F.col(TARGET), F.col(WEIGHT)).otherwise(0.0))
+        accs = reached.join(table, "leaf").groupBy("candidate").agg((right / F.sum(WEIGHT)).alias("acc")).collect()
         return {r["candidate"]: r["acc"] for r in accs}
 
     jobs = [(leaf, fold) for leaf in sorted({s.min_leaf for s in specs}) for fold in range(k)]
@@ -334,7 +331,6 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5)
         for ci, a in found.items():
             sums[ci] += a
     profiles.unpersist()
-    tests.unpersist()
     return [v / k for v in sums]
 
 

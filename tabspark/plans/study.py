@@ -48,7 +48,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _, _ = prepared_tables(spark, data_dir)
     kept = [c for c in train.columns if c not in (*IRRELEVANT, *COLLINEAR, LABEL)]
     start = [f for f in MODEL_FEATURES if f in kept]
-    rounds, log = modeling.elimination(spark, data_dir)
+    rounds, log = modeling.elimination(spark, data_dir, start)
     modeling.write_elimination(spark, rounds, log, f"{folder}/elimination")
     return spark.createDataFrame(selection_rows(rounds, start), "feature string, position int, kept boolean, removed_round int")
 

@@ -22,3 +22,9 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header using an explicit schema; quotes inside quoted fields are doubled."""
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", True).csv(path)
+
+
+def read_csv_pair(spark: SparkSession, train: str, score: str, schema: T.StructType, label: str) -> tuple[DataFrame, DataFrame]:
+    """Read labelled rows, and rows to score, whose files have the same columns but for ``label``."""
+    unlabelled = T.StructType([f for f in schema.fields if f.name != label])
+    return read_csv(spark, train, schema), read_csv(spark, score, unlabelled)

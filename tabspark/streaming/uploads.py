@@ -9,6 +9,7 @@ re-run after a failure changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +18,12 @@ from tabspark.sources.csv_lines import good_records, parse_lines, rejected_recor
 
 
 def _seen_files(spark: SparkSession, registry: str) -> DataFrame | None:
+    """Names in the registry, or nothing before its first batch; any other fault in reading it ends the batch."""
     try:
-        return spark.read.parquet(registry).select("file_name").distinct()
-    except Exception:
+        return spark.read.schema("file_name string, batch_id bigint").parquet(registry).select("file_name").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
