@@ -3,8 +3,8 @@
 Texts become templates: a number, a unit after a number, and a capitalised name inside a
 sentence each turn into a placeholder of their type.  Windows of template words
 are looked up by hash among those of the benchmark.  The values behind the
-placeholders must then map one to one over all windows of a question, which tells a
-re-parameterised question from a chance match.
+placeholders must then map one to one over the windows of a question that lie together,
+which tells a re-parameterised question from a chance match.
 """
 
 from __future__ import annotations
@@ -68,8 +68,9 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def _window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     count = max(0, len(codes) - size + 1)
     out = np.full(count, size, np.uint64)
+    spread = mixed(codes)
     for j, factor in enumerate(mixed(np.arange(11, 11 + size, dtype=np.uint64)) | np.uint64(1)):
-        out += mixed(codes[j:j + count]) * factor
+        out += spread[j:j + count] * factor
     return mixed(out)
 
 
@@ -80,7 +81,7 @@ class Benchmark:
         self.ids, self.size = ids, size
         codes, self.values, self.first = templates(*text_bytes(texts))
         self.slots = codes <= _UNIT
-        lengths = np.diff(self.first)
+        self.lengths = lengths = np.diff(self.first)
         self.totals = np.where(lengths >= size, lengths - size + 1, np.minimum(lengths, 1))
         hashes, items, places, widths = [], [], [], []
         for width in sorted(set(np.minimum(lengths, size).tolist()) - {0}):
@@ -94,41 +95,87 @@ class Benchmark:
         self.hashes, self.items, self.places = hashes.astype(np.uint64)[order], items[order], places[order]
         self.widths = np.unique(widths).tolist()
 
-    def consistent(self, hits: list[tuple[int, int]], values: np.ndarray, width: int) -> tuple[set[int], int]:
+    def consistent(self, places: np.ndarray, at: np.ndarray, values: np.ndarray, width: int) -> tuple[list[int], int]:
         """The item's windows whose placeholder values map one to one, and how many values differ from the item's."""
+        hits = []
+        for place, start in zip(places.tolist(), at.tolist(), strict=True):
+            slots = np.flatnonzero(self.slots[place:place + width])
+            hits.append((place, list(zip(self.values[place + slots].tolist(), values[start + slots].tolist(), strict=True))))
         pairs: dict[int, Counter] = defaultdict(Counter)
-        for place, at in hits:
-            for j in np.flatnonzero(self.slots[place:place + width]):
-                pairs[int(self.values[place + j])][int(values[at + j])] += 1
+        for _, found in hits:
+            for own, other in found:
+                pairs[own][other] += 1
         chosen, taken = {}, set()
         for own, others in sorted(pairs.items(), key=lambda kv: -max(kv[1].values())):
             other = next((o for o, _ in others.most_common() if o not in taken), None)
             chosen[own] = other
             taken.add(other)
-        kept = {place for place, at in hits
-                if all(chosen[int(self.values[place + j])] == int(values[at + j]) for j in np.flatnonzero(self.slots[place:place + width]))}
-        return kept, sum(own != other for own, other in chosen.items())
+        kept = {place for place, found in hits if all(chosen[own] == other for own, other in found)}
+        return sorted(kept), sum(own != other for own, other in chosen.items())
+
+    def stretches(self, item: int, places: np.ndarray, at: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The matches of an item in one text by where a copy may start, those with most words in common first.
+
+        Each window of the item is taken where it lies closest to its place in that copy, so other text has no vote on
+        the values.  All matches together come last, for an item whose parts are spread over the text.
+        """
+        width, reach = min(self.lengths[item], self.size), self.lengths[item] // 2
+        starts = at - places
+        order = np.argsort(starts, kind="stable")
+        ordered = starts[order]
+        begins, which = np.unique(starts, return_inverse=True)
+        words = np.arange(width)
+        same = (self.values[places[:, None] + words] == values[at[:, None] + words]).all(axis=1)
+        low, high = np.searchsorted(ordered, begins - reach), np.searchsorted(ordered, begins + reach, side="right")
+        for k in np.lexsort((begins, -np.bincount(which), -np.bincount(which, weights=same))).tolist():
+            near = order[low[k]:high[k]]
+            near = near[np.argsort(np.abs(starts[near] - begins[k]), kind="stable")]
+            yield near[np.unique(places[near], return_index=True)[1]]
+        yield order
+
+    def found(self, item: int, places: np.ndarray, at: np.ndarray, values: np.ndarray, share: float) -> tuple[float, int] | None:
+        """The share of the item's windows in the first stretch that has enough of them, and how many values differ."""
+        total, width = self.totals[item], min(self.lengths[item], self.size)
+        if len(np.unique(places)) < share * total:
+            return None
+        for chosen in self.stretches(item, places, at, values):
+            if len(chosen) >= share * total:
+                kept, changed = self.consistent(places[chosen], at[chosen], values, width)
+                if len(kept) >= share * total:
+                    return len(kept) / total, changed
+        return None
+
+
+def _matches(codes: np.ndarray, first: np.ndarray, bench: Benchmark) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Text, item, and the places in both of all windows they share."""
+    parts = []
+    for width in bench.widths:
+        hashes = _window_hashes(codes, width)
+        low = np.searchsorted(bench.hashes, hashes)
+        at = np.flatnonzero(bench.hashes[np.minimum(low, len(bench.hashes) - 1)] == hashes)
+        text = np.searchsorted(first, at, side="right") - 1
+        inside = at + width <= first[text + 1]
+        at, text = at[inside], text[inside]
+        count = np.searchsorted(bench.hashes, hashes[at], side="right") - low[at]
+        entry = np.repeat(low[at] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        parts.append((np.repeat(text, count), bench.items[entry], bench.places[entry], np.repeat(at, count)))
+    if not parts:
+        return
+    text, item, place, at = (np.concatenate(part) for part in zip(*parts, strict=True))
+    order = np.lexsort((at, item, text))
+    text, item, place, at = text[order], item[order], place[order], at[order]
+    edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1) | np.diff(item, prepend=-1, append=-1)).tolist()
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        yield int(text[a]), int(item[a]), place[a:b], at[a:b]
 
 
 def _find(batches: Iterator[pa.RecordBatch], bench: Benchmark, share: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         codes, values, first = templates(*text_bytes(batch.column("text")))
-        hits: dict[tuple[int, int, int], list[tuple[int, int]]] = defaultdict(list)
-        for width in bench.widths:
-            found = _window_hashes(codes, width)
-            lo, hi = np.searchsorted(bench.hashes, found), np.searchsorted(bench.hashes, found, side="right")
-            for at in np.flatnonzero(hi > lo).tolist():
-                text = int(np.searchsorted(first, at, side="right")) - 1
-                if at + width <= first[text + 1]:
-                    for k in range(lo[at], hi[at]):
-                        hits[text, int(bench.items[k]), width].append((int(bench.places[k]), at))
         rows = []
-        for (text, item, width), found in hits.items():
-            total = bench.totals[item]
-            if len({place for place, _ in found}) >= share * total:
-                kept, changed = bench.consistent(found, values, width)
-                if len(kept) >= share * total:
-                    rows.append((text, bench.ids[item], len(kept) / total, changed))
+        for text, item, places, at in _matches(codes, first, bench):
+            if len(places) >= share * bench.totals[item] and (found := bench.found(item, places, at, values, share)):
+                rows.append((text, bench.ids[item], *found))
         columns = list(zip(*rows, strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), *[pa.array(c, k) for c, k in zip(columns[1:], (pa.int64(), pa.float64(), pa.int64()), strict=True)]],

@@ -118,6 +118,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert found[1].changed_values == 0 and found[2].changed_values == 4
 
 
+def test_leaks_beside_text_of_the_same_form(spark):
+    """A made-up question copied word for word, in texts that use its phrases for other names."""
+    item = "The train from Paris to Lyon leaves at 9 and arrives at 12"
+    other = "We took the train from Berlin to Hamburg again. "
+    docs = [(1, other * 3 + item), (2, f"{item}. " + other * 500), (3, other * 500)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 9, 1.0, 0), (2, 9, 1.0, 0)]
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(40, 16)).repeat(30, axis=0) + rng.normal(size=(1200, 16)) * 0.25
