@@ -1,7 +1,8 @@
 """Benchmark questions found in documents, also with other numbers, names or units.
 
-Texts become templates: a number, a unit after a number, and a capitalised name inside a
-sentence each turn into a placeholder of their type.  Windows of template words
+Texts become templates: a number, a unit after a number, and a capitalised name each turn
+into a placeholder of their type.  The first word of a sentence may be a name or not, so
+every text is read both ways.  Windows of template words
 are looked up by hash among those of the benchmark.  The values behind the
 placeholders must then map one to one over the windows of a question that lie together,
 which tells a re-parameterised question from a chance match.
@@ -39,7 +40,10 @@ def _hashes_of(words: tuple[str, ...]) -> np.ndarray:
 
 
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word its template code and its own hash, and each text's first word; words of signs only are left out."""
+    """Per word its template codes and its own hash, and each text's first word; words of signs only are left out.
+
+    The first row of codes takes the capitalised first word of a sentence for an ordinary word, the second for a name.
+    """
     starts, ends, first = word_spans(data, offsets)
     marks = np.append(0, np.cumsum(~_MARKS[data]))
     real = np.flatnonzero(marks[ends] > marks[starts])
@@ -47,21 +51,21 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     starts, ends = plain[marks[starts[real]]], plain[marks[ends[real]] - 1] + 1
     first = np.searchsorted(real, first)
     values = Substrings(data, fold_case=True).hashes(starts, ends)
-    codes = values.copy()
+    codes = np.stack([values, values])
     digits = np.append(0, np.cumsum(_DIGITS[data]))
     numbers = digits[ends] > digits[starts]
-    # a name starts with a capital and does not follow the end of a sentence
     stops = np.append(0, np.cumsum(_ENDS[data]))
     capital = (data[starts] >= ord("A")) & (data[starts] <= ord("Z"))
     opens = np.ones(len(starts), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     opens[first[:-1][first[:-1] < len(starts)]] = True
-    codes[capital & ~opens] = _NAME
-    codes[numbers] = _NUMBER
+    codes[0, capital & ~opens] = _NAME
+    codes[1, capital] = _NAME
+    codes[:, numbers] = _NUMBER
     after = np.zeros(len(starts), bool)
     after[1:] = numbers[:-1]
     after[first[:-1][first[:-1] < len(starts)]] = False
-    codes[after & np.isin(values, _hashes_of(UNITS))] = _UNIT
+    codes[:, after & np.isin(values, _hashes_of(UNITS))] = _UNIT
     return codes, values, first
 
 
@@ -75,11 +79,17 @@ def _window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 class Benchmark:
-    """Template windows of a block of items, sorted by hash."""
+    """Template windows of a block of items in one reading, sorted by hash.
 
-    def __init__(self, ids: list, texts: pa.Array, size: int):
-        self.ids, self.size = ids, size
-        codes, self.values, self.first = templates(*text_bytes(texts))
+    With ``openings`` the first words of sentences are names.  Windows of nothing but placeholders fit any list of names,
+    so those with a word must then reach the share by themselves too.  Items with few of them are left out, and so are those
+    of a single window: 'Who wrote Hamlet' would be found in every 'Anna wrote Boris'.
+    """
+
+    def __init__(self, ids: list, texts: pa.Array, size: int, openings: bool = False):
+        self.ids, self.size, self.openings = ids, size, openings
+        codes, self.values, first = templates(*text_bytes(texts))
+        codes, self.first = codes[int(openings)], first
         self.slots = codes <= _UNIT
         self.lengths = lengths = np.diff(self.first)
         self.totals = np.where(lengths >= size, lengths - size + 1, np.minimum(lengths, 1))
@@ -91,9 +101,14 @@ class Benchmark:
             at = np.repeat(self.first[:-1][mine] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             hashes.append(found[at]), items.append(np.repeat(mine, counts)), places.append(at), widths.append(np.full(len(at), width))
         hashes, items, places, widths = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (hashes, items, places, widths))
+        words = np.append(0, np.cumsum(~self.slots))
+        self.worded = words[np.minimum(np.arange(len(codes)) + size, len(codes))] > words[:-1]
+        self.worded_totals = np.bincount(items[self.worded[places]], minlength=len(lengths))
         order = np.argsort(hashes, kind="stable")
+        if openings:
+            order = order[((self.totals > 1) & (2 * self.worded_totals >= self.totals))[items[order]]]
         self.hashes, self.items, self.places = hashes.astype(np.uint64)[order], items[order], places[order]
-        self.widths = np.unique(widths).tolist()
+        self.widths = np.unique(widths[order]).tolist()
 
     def consistent(self, places: np.ndarray, at: np.ndarray, values: np.ndarray, width: int) -> tuple[list[int], int]:
         """The item's windows whose placeholder values map one to one, and how many values differ from the item's."""
@@ -117,7 +132,8 @@ class Benchmark:
         """The matches of an item in one text by where a copy may start, those with most words in common first.
 
         Each window of the item is taken where it lies closest to its place in that copy, so other text has no vote on
-        the values.  All matches together come last, for an item whose parts are spread over the text.
+        the values.  All matches together come last, for an item whose parts are spread over the text, but not if any
+        first word may be a name.
         """
         width, reach = min(self.lengths[item], self.size), self.lengths[item] // 2
         starts = at - places
@@ -131,18 +147,22 @@ class Benchmark:
             near = order[low[k]:high[k]]
             near = near[np.argsort(np.abs(starts[near] - begins[k]), kind="stable")]
             yield near[np.unique(places[near], return_index=True)[1]]
-        yield order
+        if not self.openings:
+            yield order
+
+    def enough(self, item: int, places: np.ndarray, share: float) -> bool:
+        worded = not self.openings or self.worded[places].sum() >= share * self.worded_totals[item]
+        return bool(worded and len(places) >= share * self.totals[item])
 
     def found(self, item: int, places: np.ndarray, at: np.ndarray, values: np.ndarray, share: float) -> tuple[float, int] | None:
         """The share of the item's windows in the first stretch that has enough of them, and how many values differ."""
-        total, width = self.totals[item], min(self.lengths[item], self.size)
-        if len(np.unique(places)) < share * total:
+        if not self.enough(item, np.unique(places), share):
             return None
         for chosen in self.stretches(item, places, at, values):
-            if len(chosen) >= share * total:
-                kept, changed = self.consistent(places[chosen], at[chosen], values, width)
-                if len(kept) >= share * total:
-                    return len(kept) / total, changed
+            if len(chosen) >= share * self.totals[item]:
+                kept, changed = self.consistent(places[chosen], at[chosen], values, min(self.lengths[item], self.size))
+                if self.enough(item, np.array(kept, np.int64), share):
+                    return len(kept) / self.totals[item], changed
         return None
 
 
@@ -169,13 +189,15 @@ def _matches(codes: np.ndarray, first: np.ndarray, bench: Benchmark) -> Iterator
         yield int(text[a]), int(item[a]), place[a:b], at[a:b]
 
 
-def _find(batches: Iterator[pa.RecordBatch], bench: Benchmark, share: float) -> Iterator[pa.RecordBatch]:
+def _find(batches: Iterator[pa.RecordBatch], readings: list[Benchmark], share: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         codes, values, first = templates(*text_bytes(batch.column("text")))
-        rows = []
-        for text, item, places, at in _matches(codes, first, bench):
-            if len(places) >= share * bench.totals[item] and (found := bench.found(item, places, at, values, share)):
-                rows.append((text, bench.ids[item], *found))
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for bench in readings:
+            for text, item, places, at in _matches(codes[int(bench.openings)], first, bench):
+                if len(places) >= share * bench.totals[item] and (found := bench.found(item, places, at, values, share)):
+                    best[text, item] = max(found, best.get((text, item), found), key=lambda f: (f[0], -f[1]))
+        rows = [(text, readings[0].ids[item], *found) for (text, item), found in best.items()]
         columns = list(zip(*rows, strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), *[pa.array(c, k) for c, k in zip(columns[1:], (pa.int64(), pa.float64(), pa.int64()), strict=True)]],
@@ -186,7 +208,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS,
     """Return ``doc_id, item_id, share, changed_values`` for each benchmark item found in a document.
 
     An item counts as found when at least ``share`` of its windows of ``words`` template words occur in the
-    document with consistent values; an item shorter than one window must occur as a whole.  ``changed_values``
+    document with consistent values; an item shorter than one window must occur as a whole.  A name that opens an
+    item of a single window must be the same, as nothing else there tells it from an ordinary word.  ``changed_values``
     counts the numbers, names and units that differ.  Null and empty texts match nothing, and equal items are each
     reported.  The benchmark goes to the tasks in blocks of ``ITEMS_PER_BLOCK`` items, one pass over ``docs`` each.
     """
@@ -197,7 +220,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS,
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         texts = pa.concat_arrays(part.column("text").chunks) if part.num_rows else pa.array([], pa.string())
-        bench = Benchmark(part.column("item_id").to_pylist(), texts, words)
-        found = docs.mapInArrow(lambda b, bench=bench: _find(b, bench, share), schema)
+        readings = [Benchmark(part.column("item_id").to_pylist(), texts, words, openings) for openings in (False, True)]
+        found = docs.mapInArrow(lambda b, readings=readings: _find(b, readings, share), schema)
         result = found if result is None else result.union(found)
     return result

@@ -127,6 +127,17 @@ def test_leaks_beside_text_of_the_same_form(spark):
     assert sorted(map(tuple, found)) == [(1, 9, 1.0, 0), (2, 9, 1.0, 0)]
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    """Made-up questions; lists of names and short statements are not copies of them."""
+    apples = "Tom has 8 apples. Anna has 5 apples. Boris has 3 apples more than Anna. How many apples do they have together?"
+    other = apples.replace("Tom", "Clara").replace("Anna", "Denis").replace("Boris", "Eva")
+    items = [(1, apples), (2, "Who wrote Hamlet?"), (3, "Capital of France? A. Paris B. London C. Rome D. Berlin"), (4, "Stop. Go. Wait. Run. Jump. Sit."),
+             (5, "When does the last bus leave? It leaves at noon.")]
+    docs = [(1, "Maths today. " + other), (2, "when does the last bus leave? it leaves at noon."), (3, "Clara wrote Denis. Bank of Madrid. Eva Tom Anna Boris Vienna Oslo Bern Riga Kyiv Minsk")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0, 3), (2, 5, 1.0, 0)]
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(40, 16)).repeat(30, axis=0) + rng.normal(size=(1200, 16)) * 0.25
