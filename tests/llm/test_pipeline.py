@@ -20,3 +20,11 @@ def test_one_copy_of_a_repeated_document_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted([(5, a), (6, b), (None, c), (8, d), (9, " ")], key=repr)
     left = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
     assert {a, b, c, d} <= {r.text for r in left}
+
+
+def test_documents_without_any_language_label_stay(spark):
+    """Made-up texts, none of them labelled."""
+    rows = [(1, "some words"), (2, "日本語"), (3, None), (4, ""), (5, "12 + 3!"), (None, "x")]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in rows], DOCS)
+    found = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text, r.lang) for r in found), key=repr) == [(1, "some words", None), (2, "日本語", None), (None, "x", None)]
