@@ -11,6 +11,7 @@ and the links of each vector are then counted inside its group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,19 +115,8 @@ def _counts(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(found)], ["node", "links"])
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, trees: int = TREES, sample: int = SAMPLE_VECTORS) -> DataFrame:
-    """Return ``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding, label)``.
-
-    Vectors with equal labels are linked when their cosine is at least ``least``.  A vector without
-    a label, or one that is null, empty, zero or holds a null or non-finite number, stays alone, and so
-    do vectors of a length other than the most common one.  Equal vectors are one class, whose members link with each other.
-    Repeated ``vec_id`` values keep one row each; other columns are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("long").alias("label"))
-    number = F.coalesce(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
-    usable = rows.where(F.col("label").isNotNull() & number & F.exists("embedding", lambda v: v != 0))
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (common.n if common else 0))
+def _linked(usable: DataFrame, least: float, trees: int, sample: int) -> DataFrame:
+    """``label, embedding, n_links, component_id`` of the distinct vectors among ``usable``, all of one length."""
     classes = staged(usable.groupBy("label", "embedding").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
                      .withColumn("node", F.monotonically_increasing_id()), "classes")
 
@@ -146,8 +136,24 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, trees: int =
     counted = meeting_blocks(members, "component", F.col("length"), "node").mapInArrow(
         lambda b: _counts(b, least), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    named = classes.join(counted, "node", "left").join(groups, "node", "left").join(smallest, "component", "left").select(
+    return classes.join(counted, "node", "left").join(groups, "node", "left").join(smallest, "component", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first_id").alias("component_id"))
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, trees: int = TREES, sample: int = SAMPLE_VECTORS) -> DataFrame:
+    """Return ``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding, label)``.
+
+    Vectors with equal labels are linked when their cosine is at least ``least``.  A vector without
+    a label, or one that is null, empty, zero or holds a null or non-finite number, stays alone.  Only vectors of
+    one length are compared, in a forest for each length.  Equal vectors are one class, whose members link with each other.
+    Repeated ``vec_id`` values keep one row each; other columns are ignored.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("long").alias("label"))
+    number = F.coalesce(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
+    usable = rows.where(F.col("label").isNotNull() & number & F.exists("embedding", lambda v: v != 0))
+    lengths = usable.groupBy(F.size("embedding").alias("n")).count().where("count > 1").orderBy("n").collect()
+    parts = [_linked(usable.where(F.size("embedding") == length.n), least, trees, sample) for length in lengths]
+    named = reduce(DataFrame.union, parts) if parts else usable.select("label", "embedding", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id")).limit(0)
     return rows.join(named, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

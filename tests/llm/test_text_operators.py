@@ -153,6 +153,12 @@ def test_vectors_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0, 0.0], 1), (5, [1.0, 0.0, 0.0], 1), (6, [2.0, 0.0, 0.1], 1), (7, [1.0], 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False), (7, 0, 7, True)]
+
+
 def test_models_on_held_out_texts(spark):
     """Made-up languages and insults."""
     rng = random.Random(8)
