@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tabspark.llm.decontaminate import find_leaks
 from tabspark.llm.forest import near_duplicate_vectors
 from tabspark.llm.language import predicted_languages
+from tabspark.llm.mixing import mix_sources
 from tabspark.llm.packing import pack_documents
 from tabspark.llm.passages import remove_repeats
+from tabspark.llm.search import best_documents
 from tabspark.llm.shards import kd_shards
 from tabspark.llm.sketches import near_duplicates
 from tabspark.llm.toxicity import toxic_documents
@@ -71,3 +73,16 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the embeddings of one label that point almost the same way."""
     return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the documents whose words suit each benchmark item best."""
+    return best_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mix the sources of all documents to target weights; documents labelled as good are taken before others."""
+    quality = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    docs = _table(spark, sf_dir, "documents").join(quality, "doc_id", "left")
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    return mix_sources(docs, weight).select("doc_id", "size", "source_size", "target", "taken")

@@ -90,15 +90,20 @@ class Substrings:
         return mixed((self._sums[size:] - self._sums[:-size]) * self._down[:count])
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are ``inside``, and for each row the index of its first run; runs never cross rows."""
+    padded = np.zeros(len(inside) + 2, bool)
+    padded[1:-1] = inside
+    cut = np.zeros(len(inside) + 1, bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(padded[1:] & (~padded[:-1] | cut))
+    ends = np.flatnonzero(padded[:-1] & (~padded[1:] | cut))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each row the index of its first word.
 
     Words are runs of bytes other than ASCII white space; they never cross rows.
     """
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACES[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return starts, ends, np.searchsorted(starts, offsets)
+    return runs(~_SPACES[data], offsets)
