@@ -102,21 +102,25 @@ def _build(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
             [*batch.schema.names, "n_tokens", "tree"])
 
 
-def _edit(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _edit(batches: Iterator[pa.RecordBatch], folder: str, clip: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, trees, encoded = batch.column("text").to_pylist(), batch.column("tree").to_pylist(), []
+        texts, trees, encoded, applied = batch.column("text").to_pylist(), batch.column("tree").to_pylist(), [], []
         for i, edits in enumerate(batch.column("edits").to_pylist()):
             encoded.append(0)
+            applied.append(0)
             if edits:
                 tree, text = SegmentTree(np.frombuffer(trees[i], np.int32).reshape(-1, 2).copy()), texts[i] or ""
                 for e in edits:
-                    text, size = tree.edit(text, e["position"] or 0, e["removed"] or 0, e["inserted"] or "", encoder(folder))
-                    encoded[-1] += size
+                    position, removed = e["position"] or 0, e["removed"] or 0
+                    if clip or (position >= 0 and removed >= 0 and position + removed <= len(text)):
+                        text, size = tree.edit(text, position, removed, e["inserted"] or "", encoder(folder))
+                        encoded[-1] += size
+                        applied[-1] += 1
                 texts[i], trees[i] = text, tree.sums.tobytes()
         others = [c for c in batch.schema.names if c not in ("text", "n_tokens", "tree", "edits")]
         yield pa.RecordBatch.from_arrays(
             [*batch.select(others).columns, pa.array(texts, pa.string()), pa.array([int(np.frombuffer(t, np.int32)[3]) for t in trees], pa.int64()),
-             pa.array(trees, pa.binary()), pa.array(encoded, pa.int64())], [*others, "text", "n_tokens", "tree", "n_encoded"])
+             pa.array(trees, pa.binary()), pa.array(encoded, pa.int64()), pa.array(applied, pa.int64())], [*others, "text", "n_tokens", "tree", "n_encoded", "n_applied"])
 
 
 def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -129,17 +133,18 @@ def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.mapInArrow(lambda b: _build(b, folder), schema)
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, folder: str | None = None) -> DataFrame:
+def apply_edits(counted: DataFrame, edits: DataFrame, folder: str | None = None, clip: bool = True) -> DataFrame:
     """Apply ``edits(doc_id, turn, position, removed, inserted)`` to the result of ``count_tokens``.
 
     The edits of a document are applied in the order of ``turn``: at character ``position``, ``removed`` characters give
-    way to ``inserted``; places beyond the text's end count as its end, and nulls as zero or nothing.  Text, count and tree are brought up
-    to date, and ``n_encoded`` tells how many characters were encoded for it.  Rows that repeat a ``doc_id`` are all edited.
+    way to ``inserted``; nulls count as zero or nothing.  What lies outside the text, as earlier edits left it, is clipped to it, or without ``clip`` such
+    an edit is skipped.  Text, count and tree are brought up to date; ``n_encoded`` tells how many characters were encoded for it and
+    ``n_applied`` how many edits were applied.  Rows that repeat a ``doc_id`` are all edited.
     """
     folder = tokenizer_folder(folder)
     edits = staged(edits.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("turn", "position", "removed", "inserted"))).alias("edits")), "edits")
-    counted = counted.drop("edits", "n_encoded")
+    counted = counted.drop("edits", "n_encoded", "n_applied")
     others = [f for f in counted.schema.fields if f.name not in ("text", "n_tokens", "tree")]
-    schema = StructType([*others, *StructType.fromDDL("text string, n_tokens long, tree binary, n_encoded long").fields])
+    schema = StructType([*others, *StructType.fromDDL("text string, n_tokens long, tree binary, n_encoded long, n_applied long").fields])
     size = F.aggregate("edits", F.lit(64), lambda total, e: total + 48 + F.coalesce(F.length(e["inserted"]), F.lit(0)))
-    return counted.join(broadcast_if_small(edits, size), "doc_id", "left").mapInArrow(lambda b: _edit(b, folder), schema)
+    return counted.join(broadcast_if_small(edits, size), "doc_id", "left").mapInArrow(lambda b: _edit(b, folder, clip), schema)

@@ -70,7 +70,7 @@ def hilbert_keys(cells: np.ndarray, levels: int = LEVELS) -> np.ndarray:
 def _encode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=1 << 21):
         data, offsets = text_bytes(batch.column("text"))
-        ids, first = encoder(folder).encode(data, offsets)
+        ids, first = encoder(folder, special=True).encode(data, offsets)
         vectors = document_vectors(data, offsets)
         cells = np.clip((vectors / (1 + np.abs(vectors)) + 1) * (1 << (LEVELS - 1)), 0, (1 << LEVELS) - 1)
         packed = ids.astype("<u2" if ids.size == 0 or ids.max() < 1 << 16 else "<u4")
@@ -101,6 +101,7 @@ def pack_documents(docs: DataFrame, length: int = SEQUENCE_TOKENS, folder: str |
     """Return one row per piece of ``docs(doc_id, text)`` cut into sequences of ``length`` tokens.
 
     A document's ids are followed by one separator id; a null or empty text is the separator alone.
+    Strings of the vocabulary's special tokens get those tokens' ids.
     Every id lies in exactly one piece: ``start`` counts the document's ids before it,
     ``sequence_id, offset`` say where it goes, and ``ids`` holds it as little-endian 32-bit
     integers (null unless ``with_ids``).  Repeated rows are packed once each; other columns are ignored.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabspark.llm.blocks import meeting_blocks, whole_groups
-from tabspark.llm.staging import broadcast_if_small, staged
+from tabspark.llm.staging import broadcast_if_small, join_few, staged
 from tabspark.llm.suffixes import suffix_array
 from tabspark.llm.textbuf import Substrings, mixed, slices, text_bytes
 
@@ -150,6 +150,21 @@ def _repeated_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
              pa.array((hits[first] - flat[owners]).astype(np.int32)), pa.array((hits[last] - flat[owners]).astype(np.int32))], ["core", "piece", "from", "to"])
 
 
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite the overlapping and touching spans of each text."""
+    for batch in batches:
+        spans = batch.column("found")
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
+        start, stop = (spans.flatten().field(i).to_numpy() + (owner << 32) for i in range(2))  # texts are shorter than 4 GB
+        order = np.argsort(start, kind="stable")
+        start, reached = start[order], np.maximum.accumulate(stop[order])
+        first = np.flatnonzero(np.append(True, start[1:] > reached[:-1]))
+        start, stop = start[first], reached[np.append(first[1:], len(start)) - 1]
+        ends = np.searchsorted(start >> 32, np.arange(batch.num_rows + 1)).astype(np.int32)
+        united = pa.StructArray.from_arrays([pa.array(start & 0xFFFFFFFF), pa.array(stop & 0xFFFFFFFF)], ["start", "stop"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(ends), united)], ["row", "found"])
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the united spans out of every text."""
     for batch in slices(batches):
@@ -198,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = texts.join(open_cores.select("core"), "core", "left_semi").groupBy("row").agg(
         F.collect_list(F.struct("core", "piece", "times", "low", "anchor", "high")).alias("wanted"))
     wanted = staged(wanted, "wanted")
-    cut = docs.join(broadcast_if_small(wanted, 64 + 48 * F.size("wanted")), "row").select("text", "wanted").mapInArrow(
+    cut = join_few(docs, wanted, "row", 64 + 48 * F.size("wanted")).select("text", "wanted").mapInArrow(
         lambda b: _cut_out(b, length), "core long, piece long, times long, before int, bytes binary")
     compared = meeting_blocks(
         cut.join(open_cores.select("core", "length"), "core").withColumn("key", F.col("core")), "key", F.col("length"), "piece")
@@ -206,7 +221,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = pieces.join(whole.union(part), ["core", "piece"]).groupBy("row").agg(
         F.collect_set(F.struct((F.col("low") + F.col("from")).cast("long").alias("start"), (F.col("low") + F.col("to") + length).cast("long").alias("stop"))).alias("found"))
-    found = staged(found, "found")
+    found = staged(found.mapInArrow(_united, "row long, found array<struct<start: long, stop: long>>"), "found")
     results = "n_bytes long, n_removed long, kept binary, kept_sha256 string, spans array<struct<start: long, stop: long>>"
     schema = StructType([*docs.select(*others).schema.fields, *StructType.fromDDL(results).fields])
-    return docs.join(broadcast_if_small(found, 64 + 32 * F.size("found")), "row", "left").mapInArrow(_without, schema)
+    return join_few(docs, found, "row", 64 + 32 * F.size("found"), "left").mapInArrow(_without, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.counts import apply_edits, count_tokens
 from tabspark.llm.decontaminate import find_leaks
 from tabspark.llm.forest import near_duplicate_vectors
 from tabspark.llm.language import predicted_languages
@@ -86,3 +87,13 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").join(quality, "doc_id", "left")
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
     return mix_sources(docs, weight).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def recounted_drafts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every draft before and after its edits; edits that do not fit the text are skipped."""
+    drafts = _table(spark, sf_dir, "drafts").select(F.col("draft_id").alias("doc_id"), "text")
+    edits = _table(spark, sf_dir, "draft_edits").select(
+        F.col("draft_id").alias("doc_id"), F.col("edit_id").alias("turn"), F.col("place").alias("position"), "removed", "inserted")
+    counted = count_tokens(drafts).withColumn("tokens_before", F.col("n_tokens"))
+    return apply_edits(counted, edits, clip=False).select(
+        F.col("doc_id").alias("draft_id"), F.col("n_applied").alias("edits_applied"), "tokens_before", F.col("n_tokens").alias("tokens_after"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.blocks import link_batch, meeting_blocks, spanning_links, whole_groups
 from tabspark.llm.components import connected_components
-from tabspark.llm.staging import staged
+from tabspark.llm.staging import broadcast_if_small, staged
 from tabspark.llm.textbuf import Substrings, mixed, slices, text_bytes, word_spans
 
 SHINGLE_WORDS = 5
@@ -161,10 +161,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, words: int = SHINGLE_WOR
     alike = meeting_blocks(index, "value", F.col("length"), "node").mapInArrow(lambda b: _families(b, sketch_size), "a long, b long")
     families = connected_components(alike)
     lengths = families.groupBy("component").agg(F.count(F.lit(1)).alias("length"))
-    texts = (
-        families.join(lengths, "component").join(classes.select("node", "first_id", "key1", "key2"), "node")
-        .join(docs, F.col("first_id").eqNullSafe(F.col("doc_id"))).select("component", "length", "node", "key1", "text")
-    )
+    members = families.join(lengths, "component").join(classes.select("node", F.xxhash64("first_id").alias("at"), "key1"), "node")
+    members = staged(members, "members")
+    # few documents have relatives: only their texts are shuffled
+    texts = docs.select(F.xxhash64("doc_id").alias("at"), "text").join(broadcast_if_small(members.select("at").distinct(), F.lit(16)), "at", "left_semi")
+    texts = texts.join(members, "at").select("component", "length", "node", "key1", "text")
     links = meeting_blocks(texts, "component", F.col("length"), "node").drop("length").mapInArrow(
         lambda b: _confirmed(b, words, percent), "a long, b long")
     labels = connected_components(links)

@@ -6,6 +6,9 @@ from collections import Counter
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from tabspark.llm.staging import join_few
 from tabspark.llm.passages import remove_repeats
 from tabspark.llm.suffixes import suffix_array
 
@@ -60,3 +63,13 @@ def test_empty_and_repeated_rows(spark):
     text = "".join(map(str, range(100)))
     got = remove_repeats(spark.createDataFrame([(1, text), (1, text), (None, "z"), (1, "other")], schema), 90).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in got) == [(1, 0), (5, 0), (190, 190), (190, 190)]
+
+
+def test_joins_agree_at_every_size(spark, tmp_path):
+    rows = spark.range(200).selectExpr("nullif(id % 50, 7) as key", "id")
+    path = str(tmp_path / "few")
+    spark.range(0, 50, 6).selectExpr("id as key", "array(id) as found").write.parquet(path)
+    few = spark.read.parquet(path)
+    for how in ("inner", "left"):
+        found = [sorted(map(str, join_few(rows, few, "key", F.lit(1000), how, limit).collect())) for limit in (1 << 20, 200, 1)]
+        assert found[0] == found[1] == found[2] and len(found[0]) == (200 if how == "left" else 36)

@@ -11,39 +11,46 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabspark.llm import counts, decontaminate, language, packing, shards, tokens, toxicity, warc
+from tabspark.llm import counts, decontaminate, language, packing, queries, shards, tokens, toxicity, warc
 from tabspark.llm.textbuf import text_bytes
 from tabspark.llm.forest import near_duplicate_vectors
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string"
-ODD = [None, "", " ", "x", "a  b\n c", " lead", "trail ", "don't  stop now   x", "été ça", "7kg 7 kg", "日本語 text", "<|endoftext|>", "-" * 3000, "y" * 50_000]
+ODD = [None, "", " ", "x", "a  b\n c", " lead", "trail ", "don't  stop now   x", "été ça", "7kg 7 kg", "日本語 text", "<|endoftext|>", "a  <|endoftext|><|endoftext|> <|endoftext|>b <|endoftext|> c", "x <|endoftext", "|> y", " <|endoftext|>", "-" * 3000, "y" * 50_000]
 
 
-@pytest.fixture(scope="module")
-def reference():
+def tokenizer(special):
+    """The vocabulary's own tokenizer; without ``special``, strings of special tokens are ordinary text."""
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
+    found.encode_special_tokens = not special
     return found
 
 
+@pytest.fixture(scope="module")
+def reference():
+    return tokenizer(special=False)
+
+
 def prose(rng, n):
     return "".join(rng.choices("abcdehilnorstu    ,.\n'é", k=n))
 
 
-def test_encoder_equals_tokenizer(reference):
+@pytest.mark.parametrize("special", [False, True])
+def test_encoder_equals_tokenizer(special):
     rng = random.Random(2)
     texts = [t or "" for t in ODD] + [prose(rng, rng.randint(0, 900)) for _ in range(200)]
     column = pa.array(texts)
     data, offsets = text_bytes(column)
-    encoder = tokens.Encoder(os.environ["TOKENIZER_DIR"])
+    encoder = tokens.Encoder(os.environ["TOKENIZER_DIR"], special=special)
     ids, first = encoder.encode(data, offsets)
-    expected = [e.ids for e in reference.encode_batch(texts, add_special_tokens=False)]
+    expected = [e.ids for e in tokenizer(special).encode_batch(texts, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == expected
     assert encoder.counts(data, offsets).tolist() == [len(e) for e in expected]
 
 
-def test_packing_places_every_id_once(spark, reference):
+def test_packing_places_every_id_once(spark):
+    reference = tokenizer(special=True)
     texts = [*ODD, *[prose(random.Random(i), 700) for i in range(40)]]
     df = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], DOCS + ", begin int")
     pieces = packing.pack_documents(df, length=64).collect()
@@ -82,6 +89,28 @@ def test_token_counts_follow_edits(spark, reference):
     assert got == {i: (t, len(reference.encode(t, add_special_tokens=False).ids)) for i, t in expected.items()}
 
 
+def test_edits_outside_the_text_are_skipped(spark):
+    """Made-up drafts; an edit is judged by the text that earlier ones left."""
+    drafts = spark.createDataFrame([(1, "to day"), (2, None), (3, "<|endoftext|>"), (4, "same")], DOCS)
+    edits = [(1, 1, 2, 1, None), (1, 2, 5, 1, "!"), (1, 3, -1, 0, "x"), (1, 4, 0, 6, ""), (2, 5, 0, 0, "new text"), (3, 6, 13, 0, "\U0001f600"), (9, 7, 0, 0, "x")]
+    edits = spark.createDataFrame(edits, "doc_id long, turn int, position int, removed int, inserted string")
+    got = {r.doc_id: (r.text, r.n_applied) for r in counts.apply_edits(counts.count_tokens(drafts), edits, clip=False).collect()}
+    assert got == {1: ("today", 1), 2: ("new text", 1), 3: ("<|endoftext|>\U0001f600", 1), 4: ("same", 0)}
+
+
+def test_drafts_are_counted_anew(spark, reference):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.draft_id: r.text or "" for r in spark.read.parquet(f"{folder}/drafts.parquet").collect()}
+    before, applied = dict(texts), dict.fromkeys(texts, 0)
+    for e in sorted(spark.read.parquet(f"{folder}/draft_edits.parquet").collect(), key=lambda e: e.edit_id):
+        text = texts.get(e.draft_id)
+        if text is not None and min(e.place, e.removed) >= 0 and e.place + e.removed <= len(text):
+            texts[e.draft_id] = text[:e.place] + (e.inserted or "") + text[e.place + e.removed:]
+            applied[e.draft_id] += 1
+    expected = {(i, applied[i], *(len(reference.encode(t[i], add_special_tokens=False).ids) for t in (before, texts))) for i in texts}
+    assert {tuple(r) for r in queries.recounted_drafts(spark, folder).collect()} == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", ""), (4, "v", "a\r\n\r\nWARC/1.1\r\n"), (None, "w", "<p>é</p>"), (6, "z", "z" * 100_000)]
     path = str(tmp_path / "archives")
