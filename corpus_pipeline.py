@@ -32,9 +32,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of edited copies: the one with the smallest id, if any has one.
 
-    Rows are told apart by a number of their own, since ids may repeat or be missing.
+    Where ids repeat or are missing, rows are told apart by a number of their own.
     """
-    numbered = staged(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    numbered = docs.withColumn("_number", F.col("doc_id")) if rows == ids else staged(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text")).select(F.col("doc_id").alias("_number"), "component_id")
     groups = staged(groups.join(numbered.select("_number", "doc_id"), "_number"), "groups")
     kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_number")).alias("first")).select("first._number")
