@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,7 +32,7 @@ from tabspark.sources.tables import save_table
 
 TARGET = "label"
 WEIGHT = "weight"
-PROFILE_PARTITIONS = 2  # profiles are few, and many forests are fitted side by side
+PROFILE_PARTITIONS = 1  # profiles are few, and many forests are fitted side by side
 PREDICTION_ROWS = "passenger_id bigint, survived int, prediction int"
 
 
@@ -129,42 +130,40 @@ def model_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class FoldedRows:
-    """Encoded rows with a fold column, laid out for repeatable ensemble fits."""
+    """Distinct feature profiles of each fold with their row counts, and the encoder of the study."""
     frame: DataFrame
-    lineage: list[tuple[str, str]]
+    encoder: object
     k: int
 
 
-def profiles_by_fold(with_folds: DataFrame, encoder) -> DataFrame:
-    """Encoded distinct profiles of each fold with their row counts, laid out for repeatable forests."""
-    grouped = with_folds.groupBy(*MODEL_FEATURES, TARGET, "fold").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
-    return encoder.transform(trees.stable_layout(grouped, *MODEL_FEATURES, TARGET, "fold", partitions=PROFILE_PARTITIONS)).select("features", TARGET, WEIGHT, "fold")
-
-
 def folded(rows: DataFrame, k: int, encoder_rows: DataFrame | None = None) -> FoldedRows:
     encoder = indicator_encoder(True).fit(encoder_rows if encoder_rows is not None else rows)
     with_folds = stratified_folds(rows, KEY, LABEL, k, SEED)
-    frame = profiles_by_fold(with_folds, encoder).persist()
+    frame = with_folds.groupBy(*MODEL_FEATURES, TARGET, "fold").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT)).persist()
     frame.count()
-    return FoldedRows(frame, encoder.lineage(), k)
-
+    return FoldedRows(frame, encoder, k)
 
-def slice_features(frame: DataFrame, lineage, keep: list[str]) -> DataFrame:
-    idx = [i for i, (_, feat) in enumerate(lineage) if feat in keep]
-    return VectorSlicer(inputCol="features", outputCol="sliced", indices=idx).transform(frame) \
-        .drop("features").withColumnRenamed("sliced", "features")
 
+def encoded_profiles(data: DataFrame, encoder, keep: Sequence[str]) -> DataFrame:
+    """Profiles that agree in the features of ``keep`` become one; only those features are encoded."""
+    merged = data.groupBy(*keep, TARGET).agg(F.sum(WEIGHT).alias(WEIGHT))
+    merged = trees.stable_layout(merged, *keep, TARGET, partitions=PROFILE_PARTITIONS)
+    blank = [F.lit(None).cast(data.schema[f].dataType).alias(f) for f in MODEL_FEATURES if f not in keep]
+    encoded = encoder.transform(merged.select("*", *blank)).select("features", TARGET, WEIGHT)
+    if not blank:
+        return encoded
+    columns = [i for i, (_, feature) in enumerate(encoder.lineage()) if feature in keep]
+    return VectorSlicer(inputCol="features", outputCol="sliced", indices=columns).transform(encoded).select(F.col("sliced").alias("features"), TARGET, WEIGHT)
 
-def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: list[str] | None = None) -> tuple[int, float]:
-    frame = data.frame if keep is None else slice_features(data.frame, data.lineage, keep)
-    return forest_accuracy(frame, fold, spec)
 
-
-def forest_accuracy(profiles: DataFrame, fold: int, spec: ForestSpec) -> tuple[int, float]:
+def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] = MODEL_FEATURES) -> tuple[int, float]:
     """Rows of one fold, and the share of them that a forest fitted on the other folds gets right."""
-    model = trees.fit_forest(profiles.where(F.col("fold") != fold), spec, TARGET, WEIGHT)
+    train = encoded_profiles(data.frame.where(F.col("fold") != fold), data.encoder, keep).persist()
+    model = trees.fit_forest(train, spec, TARGET, WEIGHT)
+    train.unpersist()
     right = F.sum(F.when(F.col(TARGET) == F.col("prediction"), F.col(WEIGHT)).otherwise(0.0))
-    row = model.transform(profiles.where(F.col("fold") == fold)).agg(F.sum(WEIGHT).alias("n"), right.alias("right")).first()
+    test = encoded_profiles(data.frame.where(F.col("fold") == fold), data.encoder, keep)
+    row = model.transform(test).agg(F.sum(WEIGHT).alias("n"), right.alias("right")).first()
     return int(row.n or 0), row.right / row.n if row.n else float("nan")
 
 
@@ -337,15 +336,14 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5)
 def forest_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5) -> list[float]:
     """Mean fold accuracy of every forest candidate, each fitted with its own number of trees."""
     specs = [forest_spec(p) for p in grid]
-    encoder = indicator_encoder(True).fit(train)
-    profiles = profiles_by_fold(stratified_folds(train, KEY, LABEL, k, SEED), encoder).persist()
+    data = folded(train, k)
     distinct = {(s.n_trees, trees.engine_depth(s.max_depth)) for s in specs}
     # the largest fits first, so that the pool does not end on one of them
     jobs = [(n, d, fold) for n, d in sorted(distinct, reverse=True) for fold in range(k)]
     found: dict = {}
-    for (n, d, _), (_, score) in zip(jobs, parallel_map(lambda j: forest_accuracy(profiles, j[2], ForestSpec(j[0], j[1], SEED)), jobs)):
+    for (n, d, _), (_, score) in zip(jobs, parallel_map(lambda j: forest_fold_accuracy(data, j[2], ForestSpec(j[0], j[1], SEED)), jobs)):
         found.setdefault((n, d), []).append(score)
-    profiles.unpersist()
+    data.frame.unpersist()
     return [sum(found[s.n_trees, trees.engine_depth(s.max_depth)]) / k for s in specs]
 
 
@@ -466,7 +464,9 @@ def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning model refitted on all labelled passengers scores every manifest passenger."""
     fm = final_model(spark, data_dir)
     _, score, _ = prepared_tables(spark, data_dir)
-    save_table(importance_frame(spark, fm), f"{fm.path}/importances")
+    folder = run_folder(spark, "train_and_predict")
+    found = save_table(importance_frame(spark, fm), f"{folder}/importances")
+    save_table(ranked_frame(grouped_frame(spark, found)), f"{folder}/ranked_features")
     return predict_rows(spark, fm, score)
 
 

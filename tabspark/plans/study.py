@@ -69,7 +69,7 @@ def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     save_table(modeling.ranked_frame(modeling.grouped_frame(spark, imp)), f"{folder}/ranked_features")
     path = f"{folder}/predictions"
     write_csv(modeling.predict_rows(spark, fm, prepared_score), path)
-    return read_csv(spark, path, PREDICTION_SCHEMA)
+    return read_csv(spark, path, PREDICTION_SCHEMA, line_breaks=False)
 
 
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = modeling.predict_rows(spark, fm, prep.transform(records))
     path = f"{run_folder(spark, 'score_uploaded_files')}/predictions"
     write_csv(preds, path)
-    return read_csv(spark, path, PREDICTION_SCHEMA)
+    return read_csv(spark, path, PREDICTION_SCHEMA, line_breaks=False)

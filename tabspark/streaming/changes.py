@@ -1,11 +1,9 @@
 """Streaming jobs over the manifest change feed.
 
-Each job reads the feed as a stream, keeps its progress in a checkpoint
-folder, and writes through ``foreachBatch`` into a table that readers merge:
-every batch appends its rows tagged with the batch id, and a reader keeps
-the newest row per key.  Re-running a batch after a failure appends the same
-rows again, which the merge ignores, so output is exactly once without
-rewriting the table.
+Each job reads the feed as a stream and keeps its progress in a checkpoint folder.  Every
+batch brings a table up to date, so the table alone tells the current state: records,
+predictions and the versioned history are keyed tables that start from a given one.
+Merging a batch twice changes nothing, so output is exactly once.
 """
 
 from __future__ import annotations
@@ -16,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabspark.operators.changes import apply_changes, change_history, newest_events, unique_events
+from tabspark.operators.changes import change_history, newest_events, unique_events
+from tabspark.streaming.keyed import create_keyed, read_keyed, update_keyed
 
 HOUR = "1 hour"
 
@@ -59,87 +58,109 @@ def current_counts(spark: SparkSession, table: str, op: str = "op") -> DataFrame
 
 # -------------------------------------------------------------- current state
 
-def newest_per_batch(events: DataFrame, key: str, values: Sequence[str], batch_id: int, event_id: str = "update_id") -> DataFrame:
-    return newest_events(events.dropDuplicates([event_id]), key, values).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint"))
+def _unchanged(base: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Rows that no event has touched yet: older than any event."""
+    return base.select(key, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("update_id"), F.lit(None).cast("string").alias("op"), *values)
 
 
-def maintain_current(events: DataFrame, log: str, checkpoint: str, key: str, values: Sequence[str],
+def start_current(base: DataFrame, table: str, key: str, values: Sequence[str]) -> None:
+    """Start the table of current records with the rows of ``base``."""
+    create_keyed(_unchanged(base, key, values), table, key)
+
+
+def maintain_current(events: DataFrame, table: str, checkpoint: str, key: str, values: Sequence[str],
                      available_now: bool = True) -> StreamingQuery:
-    """Append each batch's newest event per key to ``log``.
+    """Merge arriving events into a table made by ``start_current``.
 
-    The current table is ``current_records(base, log)``: an event only wins
-    when it is newer, by (event time, event id), than every event seen for
-    its key, so late or repeated events never undo newer ones, and a delete
-    keeps its key absent.
+    The newest event of a key, by (event time, event id), decides.  Deleted keys keep
+    their delete event in the table, so an older event that arrives late cannot bring
+    them back.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest_per_batch(batch, key, values, batch_id).write.mode("append").parquet(log)
+        newest = newest_events(batch, key, values).persist()
+        update_keyed(newest, table, key, batch_id, lambda stored: newest_events(stored.unionByName(newest), key, values))
+        newest.unpersist()
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
-def current_records(spark: SparkSession, base: DataFrame, log: str, key: str, values: Sequence[str]) -> DataFrame:
-    """The current records: ``base`` merged with every change appended to ``log``."""
-    return apply_changes(base, spark.read.parquet(log).drop("batch_id"), key, values)
+def _live(rows: DataFrame, delete: str) -> DataFrame:
+    return rows.where(F.col("op").isNull() | (F.col("op") != delete))
+
+
+def current_records(spark: SparkSession, table: str, key: str, values: Sequence[str], delete: str = "delete") -> DataFrame:
+    """The records as of the last batch, each with the time of its last change."""
+    return _live(read_keyed(spark, table), delete).select(key, *values, F.col("changed_at").alias("last_changed_at"))
 
 
 # ------------------------------------------------------- scoring as it arrives
 
-def maintain_predictions(events: DataFrame, log: str, checkpoint: str, key: str, values: Sequence[str],
+def start_predictions(initial: DataFrame, table: str, key: str, label: str = "survived") -> None:
+    """Start the table of current predictions with those of ``initial``."""
+    create_keyed(_unchanged(initial, key, [label]), table, key)
+
+
+def maintain_predictions(events: DataFrame, table: str, checkpoint: str, key: str, values: Sequence[str],
                          score: Callable[[DataFrame], DataFrame], label: str = "survived",
                          delete: str = "delete", available_now: bool = True) -> StreamingQuery:
-    """Score each batch's newest record per key and append the prediction (or a tombstone) to ``log``.
+    """Score each batch's newest record per key and merge it into a table made by ``start_predictions``.
 
     ``score`` maps raw records (key and ``values``) to (key, label).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_per_batch(batch, key, values, batch_id).persist()
-        live = newest.where(F.col("op") != delete)
-        scored = score(live.select(key, *values)).select(key, F.col(label).cast("int").alias(label))
-        out = (live.select(key, "changed_at", "update_id", "op", "batch_id").join(scored, key)
-               .unionByName(newest.where(F.col("op") == delete).select(
-                   key, "changed_at", "update_id", "op", "batch_id", F.lit(None).cast("int").alias(label))))
-        out.write.mode("append").parquet(log)
+        newest = newest_events(batch, key, values).persist()
+        scored = score(newest.where(F.col("op") != delete).select(key, *values)).select(key, F.col(label).cast("int").alias(label))
+        changes = newest.select(key, "changed_at", "update_id", "op").join(scored, key, "left").persist()
+        update_keyed(changes, table, key, batch_id, lambda stored: newest_events(stored.unionByName(changes), key, [label]))
+        changes.unpersist()
         newest.unpersist()
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
-def current_predictions(spark: SparkSession, initial: DataFrame, log: str, key: str, label: str = "survived",
-                        delete: str = "delete") -> DataFrame:
-    """One prediction per live key: the initial scores merged with the newest logged prediction."""
-    changes = spark.read.parquet(log)
-    newest = changes.groupBy(key).agg(
-        F.max(F.struct("changed_at", "update_id", "op", label)).alias("e"))
-    joined = initial.select(key, F.col(label).alias("_base")).join(newest, key, "full")
-    live = joined.where(F.col("e").isNull() | (F.col("e.op") != delete))
-    return live.select(key, F.col("e.changed_at").alias("last_changed_at"),
-                       F.when(F.col("e").isNull(), F.col("_base")).otherwise(F.col(f"e.{label}")).alias(label))
+def current_predictions(spark: SparkSession, table: str, key: str, label: str = "survived", delete: str = "delete") -> DataFrame:
+    """One prediction per live key as of the last batch."""
+    return _live(read_keyed(spark, table), delete).select(key, F.col("changed_at").alias("last_changed_at"), label)
 
 
 # ------------------------------------------------------------------- history
 
-def maintain_history(events: DataFrame, log: str, checkpoint: str, event_id: str = "update_id",
+def start_history(base: DataFrame, table: str, key: str, values: Sequence[str]) -> None:
+    """Start the versioned history with every row of ``base`` as version 0, open at both ends."""
+    time = F.lit(None).cast("timestamp")
+    create_keyed(base.select(
+        key, F.lit(0).alias("version"), F.lit(None).cast("long").alias("update_id"), F.lit(None).cast("string").alias("op"),
+        F.lit(False).alias("is_deleted"), time.alias("valid_from"), time.alias("valid_to"), *values), table, key)
+
+
+def maintain_history(events: DataFrame, table: str, checkpoint: str, key: str, values: Sequence[str],
                      available_now: bool = True) -> StreamingQuery:
-    """Append each batch's distinct events to ``log``, the store behind the versioned history.
+    """Merge arriving events into a history made by ``start_history``.
 
-    Version numbers and validity intervals are derived when the history is
-    read, so an event arriving late simply closes and opens the right
-    intervals; repeated deliveries collapse on read.
+    An event closes the version before it and opens its own.  One that arrives late takes its
+    place by (event time, event id), and later versions move up.  Only the versions of keys in the
+    batch are worked out anew.
     """
+    columns = [key, "update_id", "op", "changed_at", *values]
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        keys = batch.select(key).distinct()
+        stale = stored.join(keys, key, "left_semi")
+        known = stale.where("version > 0").withColumnRenamed("valid_from", "changed_at").select(columns)
+        renewed = change_history(stale.where("version = 0"), unique_events(known.unionByName(batch)), key, values)
+        return stored.join(keys, key, "left_anti").unionByName(renewed)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates([event_id]).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(log)
+        fresh = batch.select(columns).persist()
+        update_keyed(fresh, table, key, batch_id, lambda stored: merge(stored, fresh))
+        fresh.unpersist()
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
-def current_history(spark: SparkSession, base: DataFrame, log: str, key: str, values: Sequence[str],
-                    event_id: str = "update_id") -> DataFrame:
-    """Every version of every key: ``base`` as version 0, then the logged events in event order."""
-    events = unique_events(spark.read.parquet(log).drop("batch_id"), event_id)
-    return change_history(base, events, key, values)
+def current_history(spark: SparkSession, table: str) -> DataFrame:
+    """Every version of every key as of the last batch."""
+    return read_keyed(spark, table)

@@ -9,13 +9,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
+from tabspark.operators.changes import change_history
 from tabspark.operators.sampling import stratified_folds
 from tabspark.operators.trees import TreeSpec
 from tabspark.operators.tuning import tune_classifier
 from tabspark.plans import modeling
 from tabspark.plans.features import SEED, indicator_encoder
 from tabspark.sources.csv_out import read_csv_pair
-from tabspark.streaming.changes import current_records, maintain_current
+from tabspark.streaming.changes import current_history, current_records, maintain_current, maintain_history, start_current, start_history
 from tabspark.streaming.uploads import _seen_files
 
 
@@ -53,17 +54,41 @@ def test_labelled_and_unlabelled_files(spark, tmp_path):
     assert score.columns == ["id", "name"] and list(map(tuple, score.collect())) == [(2, "c")]
 
 
+EVENTS = "update_id long, passenger_id long, op string, changed_at timestamp, received_at timestamp, fare double"
+
+
+def arrive(spark, feed, *events):
+    """Add events (id, passenger, op, day of the month, fare) to the feed as one file."""
+    rows = [(i, passenger, op, dt.datetime(2026, 4, day), dt.datetime(2026, 4, 20), fare) for i, passenger, op, day, fare in events]
+    spark.createDataFrame(rows, EVENTS).coalesce(1).write.mode("append").parquet(feed)
+    return spark.readStream.schema(EVENTS).parquet(feed)
+
+
 def test_late_update_does_not_revive_a_deleted_record(spark, tmp_path):
-    feed, log = str(tmp_path / "feed"), str(tmp_path / "log")
-    schema = "update_id long, passenger_id long, op string, changed_at timestamp, received_at timestamp, fare double"
-    events = [(1, 1, "delete", 12, None), (2, 2, "update", 12, 5.0), (3, 1, "update", 10, 9.0), (4, 2, "update", 11, 7.0)]
-    for update_id, passenger, op, day, fare in events:
-        at = dt.datetime(2026, 4, day)
-        spark.createDataFrame([(update_id, passenger, op, at, at, fare)], schema).coalesce(1).write.mode("append").parquet(feed)
-        maintain_current(spark.readStream.schema(schema).parquet(feed), log, str(tmp_path / "progress"), "passenger_id", ["fare"]).awaitTermination()
-    base = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 3.0)], "passenger_id long, fare double")
-    got = {r.passenger_id: r.fare for r in current_records(spark, base, log, "passenger_id", ["fare"]).collect()}
-    assert got == {2: 5.0, 3: 3.0}
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    start_current(spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 3.0)], "passenger_id long, fare double"), table, "passenger_id", ["fare"])
+    steps = [((1, 1, "delete", 12, None), {2: 1.0, 3: 3.0}), ((2, 2, "update", 12, 5.0), {2: 5.0, 3: 3.0}),
+             ((3, 1, "update", 10, 9.0), {2: 5.0, 3: 3.0}), ((4, 2, "update", 11, 7.0), {2: 5.0, 3: 3.0}), ((5, 1, "insert", 13, 4.0), {1: 4.0, 2: 5.0, 3: 3.0})]
+    for event, expected in steps:
+        maintain_current(arrive(spark, feed, event), table, str(tmp_path / "progress"), "passenger_id", ["fare"]).awaitTermination()
+        assert {r.passenger_id: r.fare for r in current_records(spark, table, "passenger_id", ["fare"]).collect()} == expected
+
+
+def test_history_stays_whole_after_every_batch(spark, tmp_path):
+    """Batches with late, repeated and unknown events, each after a restart of the stream."""
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    base = spark.createDataFrame([(1, 1.0), (2, 2.0)], "passenger_id long, fare double")
+    start_history(base, table, "passenger_id", ["fare"])
+    late, seen = (3, 1, "update", 11, 8.0), []
+    for batch in ([(1, 1, "update", 12, 5.0), (2, 1, "delete", 14, None)], [late, late], [(1, 1, "update", 12, 5.0), (5, 7, "update", 2, 7.0)], [(4, 1, "insert", 14, 6.0), (6, 7, "insert", 1, 0.5)]):
+        seen += batch
+        maintain_history(arrive(spark, feed, *batch), table, str(tmp_path / "progress"), "passenger_id", ["fare"]).awaitTermination()
+        rows = current_history(spark, table).collect()
+        keys = {r.passenger_id for r in rows}
+        assert all(sum(r.valid_to is None for r in rows if r.passenger_id == k) == 1 for k in keys)
+        events = spark.createDataFrame([(i, p, op, dt.datetime(2026, 4, day), None, fare) for i, p, op, day, fare in set(seen)], EVENTS)
+        assert sorted(map(str, rows)) == sorted(map(str, change_history(base, events, "passenger_id", ["fare"]).collect()))
+    assert [(r.version, r.fare) for r in sorted(rows, key=lambda r: r.version) if r.passenger_id == 1] == [(0, 1.0), (1, 8.0), (2, 5.0), (3, None), (4, 6.0)]
 
 
 def test_only_a_missing_registry_counts_as_empty(spark, tmp_path):
