@@ -156,8 +156,7 @@ def preprocess_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "preprocess_tables")
     t = save_table(train, f"{folder}/train")
     s = save_table(score, f"{folder}/score")
-    raw = distinct_passengers(spark, data_dir)
-    save_table(profile.label_histogram(raw, ["age", "fare"], LABEL), f"{folder}/bin_counts")
+    save_table(profile.label_histogram(tables.passengers(spark, data_dir), ["age", "fare"], LABEL), f"{folder}/bin_counts")
     return (t.select(F.lit("train").alias("source"), "*").unionByName(s.select(F.lit("score").alias("source"), "*")))
 
 

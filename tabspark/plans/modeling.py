@@ -50,9 +50,14 @@ def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(~F.col("in_holdout")).drop("in_holdout"), flagged.where(F.col("in_holdout")).drop("in_holdout")
 
 
+def features_of(encoder) -> list[str]:
+    """The columns that an encoder takes."""
+    return encoder.getOrDefault(encoder.inputCols)
+
+
 def weighted(rows: DataFrame, encoder, extra=()) -> DataFrame:
     """Distinct feature profiles with their row counts, encoded."""
-    grouped = rows.groupBy(*MODEL_FEATURES, TARGET, *extra).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    grouped = rows.groupBy(*features_of(encoder), TARGET, *extra).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
     return encoder.transform(grouped).select("features", TARGET, WEIGHT, *extra)
 
 
@@ -73,9 +78,9 @@ def tree_predict(spark: SparkSession, model, spec: TreeSpec, rows: DataFrame) ->
     return trees.with_leaves(model, rows).join(table, "leaf").drop("leaf")
 
 
-def fit_and_score(spark: SparkSession, spec, train: DataFrame, test: DataFrame):
+def fit_and_score(spark: SparkSession, spec, train: DataFrame, test: DataFrame, encoder=None):
     """Fit ``spec`` on ``train`` (levels learned there) and predict ``test``; returns (model, encoder, predictions)."""
-    encoder = indicator_encoder(True).fit(train)
+    encoder = (encoder or indicator_encoder(True)).fit(train)
     if isinstance(spec, TreeSpec):
         model = trees.fit_tree(weighted(train, encoder), spec, TARGET, WEIGHT)
         pred = tree_predict(spark, model, spec, encoder.transform(test))
@@ -136,10 +141,10 @@ class FoldedRows:
     k: int
 
 
-def folded(rows: DataFrame, k: int, encoder_rows: DataFrame | None = None) -> FoldedRows:
-    encoder = indicator_encoder(True).fit(encoder_rows if encoder_rows is not None else rows)
+def folded(rows: DataFrame, k: int, encoder=None) -> FoldedRows:
+    encoder = (encoder or indicator_encoder(True)).fit(rows)
     with_folds = stratified_folds(rows, KEY, LABEL, k, SEED)
-    frame = with_folds.groupBy(*MODEL_FEATURES, TARGET, "fold").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT)).persist()
+    frame = with_folds.groupBy(*features_of(encoder), TARGET, "fold").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT)).persist()
     frame.count()
     return FoldedRows(frame, encoder, k)
 
@@ -148,7 +153,7 @@ def encoded_profiles(data: DataFrame, encoder, keep: Sequence[str]) -> DataFrame
     """Profiles that agree in the features of ``keep`` become one; only those features are encoded."""
     merged = data.groupBy(*keep, TARGET).agg(F.sum(WEIGHT).alias(WEIGHT))
     merged = trees.stable_layout(merged, *keep, TARGET, partitions=PROFILE_PARTITIONS)
-    blank = [F.lit(None).cast(data.schema[f].dataType).alias(f) for f in MODEL_FEATURES if f not in keep]
+    blank = [F.lit(None).cast(data.schema[f].dataType).alias(f) for f in features_of(encoder) if f not in keep]
     encoded = encoder.transform(merged.select("*", *blank)).select("features", TARGET, WEIGHT)
     if not blank:
         return encoded
@@ -156,8 +161,9 @@ def encoded_profiles(data: DataFrame, encoder, keep: Sequence[str]) -> DataFrame
     return VectorSlicer(inputCol="features", outputCol="sliced", indices=columns).transform(encoded).select(F.col("sliced").alias("features"), TARGET, WEIGHT)
 
 
-def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] = MODEL_FEATURES) -> tuple[int, float]:
-    """Rows of one fold, and the share of them that a forest fitted on the other folds gets right."""
+def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] | None = None) -> tuple[int, float]:
+    """Rows of one fold, and the share of them that a forest fitted on the other folds gets right, using the features in ``keep`` or all."""
+    keep = features_of(data.encoder) if keep is None else keep
     train = encoded_profiles(data.frame.where(F.col("fold") != fold), data.encoder, keep).persist()
     model = trees.fit_forest(train, spec, TARGET, WEIGHT)
     train.unpersist()
@@ -217,12 +223,15 @@ def eliminate(features: list[str], score_many) -> tuple[list[dict], list[dict]]:
 
 def elimination(spark: SparkSession, data_dir: str, features=MODEL_FEATURES) -> tuple[list[dict], list[dict]]:
     """Backward elimination that starts from ``features``: (one row per round, every subset score)."""
-    def compute():
-        data = folded(study_rows(spark, data_dir), 10)
-        result = eliminate(list(features), lambda sets: subset_scores(data, sets))
-        data.frame.unpersist()
-        return result
-    return memo.remember(spark, f"elimination:{','.join(features)}", data_dir, compute)
+    return memo.remember(spark, f"elimination:{','.join(features)}", data_dir, lambda: eliminate_by_forest(study_rows(spark, data_dir), features))
+
+
+def eliminate_by_forest(rows: DataFrame, features: Sequence[str], encoder=None) -> tuple[list[dict], list[dict]]:
+    """Backward elimination on labelled rows by the ten-fold accuracy of the default forest."""
+    data = folded(rows, 10, encoder)
+    result = eliminate(list(features), lambda sets: subset_scores(data, sets))
+    data.frame.unpersist()
+    return result
 
 
 ROUND_SCHEMA = "round int, removed string, score double, features_left array<string>"
@@ -301,11 +310,11 @@ def pick_best(cv: list[float]) -> int:
     return next(i for i, v in enumerate(cv) if v == top)
 
 
-def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5) -> list[float]:
+def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5, encoder=None) -> list[float]:
     """Mean fold accuracy of every tree candidate, one deep fit per (leaf size, fold)."""
     specs = [tree_spec(p) for p in grid]
     with_folds = stratified_folds(train, KEY, LABEL, k, SEED)
-    encoder = indicator_encoder(True).fit(train)
+    encoder = (encoder or indicator_encoder(True)).fit(train)
     profiles = weighted(with_folds, encoder, extra=("fold",)).persist()
     deepest = max(s.max_depth for s in specs)
     folder = run_folder(spark, "tree_cv")

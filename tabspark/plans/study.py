@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabspark.plans import association, modeling
 from tabspark.plans.prepare import KEY, LABEL, MODEL_FEATURES, prepared_tables
 from tabspark.plans.review import review_report
-from tabspark.plans.uploads import PREDICTION_SCHEMA, parsed_uploads
+from tabspark.plans.uploads import PREDICTION_SCHEMA, first_records, parsed_uploads
 from tabspark.session import run_folder
 from tabspark.sources import tables
 from tabspark.sources.csv_lines import good_records
@@ -77,10 +77,7 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = modeling.final_model(spark, data_dir)
     _, _, prep = prepared_tables(spark, data_dir)
     good = good_records(parsed_uploads(spark, data_dir)).where(F.col("kind") == "score")
-    # A passenger sent more than once is scored from its first record by (file_name, line_no).
-    first = good.groupBy(KEY).agg(F.min(F.struct("file_name", "line_no", F.struct(*[c for c in good.columns if c not in ("file_name", "line_no", "kind")]).alias("rec"))).alias("r"))
-    records = first.select("r.rec.*")
-    preds = modeling.predict_rows(spark, fm, prep.transform(records))
+    preds = modeling.predict_rows(spark, fm, prep.transform(first_records(good)))
     path = f"{run_folder(spark, 'score_uploaded_files')}/predictions"
     write_csv(preds, path)
     return read_csv(spark, path, PREDICTION_SCHEMA, line_breaks=False)
