@@ -47,19 +47,23 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, sha
     return ranked.select("source", "source_size", F.least(F.col("_weight") * unit, "_most").alias("target"))
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, seed: int = SEED) -> DataFrame:
     """Return ``doc_id, source, size, source_size, target, taken`` for every row of ``docs(doc_id, text, source)``.
 
     ``taken`` counts the words that the mix takes of a document: all of them once per complete pass over its
     source, and once more if its key is among the smallest.  The last document taken gives only the words
-    that its source's target still needs, so a source misses its target by less than a word.  ``quality`` (1 unless
-    given; null or not above 0 counts as 1) makes a document likelier to be taken.  Null sources are a source; null texts have no words.  Rows that
+    that its source's target still needs, so a source misses its target by less than a word.  ``quality(doc_id, weight)``
+    makes documents likelier to be taken; without a weight above 0 they have 1, and of several the largest counts.  Null sources are a source; null texts have no words.  Rows that
     repeat a ``doc_id`` are documents of their own.  Other columns are ignored.
     """
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
+    weight = F.lit(1.0)
+    if quality is not None:
+        # joined to the sizes, so that no text is shuffled
+        sized = sized.join(quality.where("weight > 0").groupBy("doc_id").agg(F.max("weight").alias("weight")), "doc_id", "left")
+        weight = F.coalesce(F.col("weight").cast("double"), weight)
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), (-F.log(chance) / F.coalesce(weight, F.lit(1.0))).alias("key"))
+    sized = sized.select("doc_id", "source", "size", (-F.log(chance) / weight).alias("key"))
     sized = staged(sized, "sized")
     targets = staged(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
 

@@ -83,10 +83,9 @@ def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix the sources of all documents to target weights; documents labelled as good are taken before others."""
-    quality = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    docs = _table(spark, sf_dir, "documents").join(quality, "doc_id", "left")
-    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
-    return mix_sources(docs, weight).select("doc_id", "size", "source_size", "target", "taken")
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
+    quality = _table(spark, sf_dir, "labels").select("doc_id", weight.alias("weight"))
+    return mix_sources(_table(spark, sf_dir, "documents"), quality).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def recounted_drafts(spark: SparkSession, sf_dir: str) -> DataFrame:

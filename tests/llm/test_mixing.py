@@ -61,7 +61,8 @@ def test_budgets_are_met(spark):
 def test_better_documents_are_likelier(spark):
     """Made-up texts of equal length, half of them marked as good."""
     rows = [(i, "w w w", s) for i in range(4000) for s in "ab"]
-    found = [r for r in mixed(spark, rows, weights=(1.0, 1.0), share=0.5, quality=F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)) if r.taken]
+    quality = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, 4.0).when(F.col("id") % 3 == 0, -1.0).alias("weight"))
+    found = [r for r in mixed(spark, rows, weights=(1.0, 1.0), share=0.5, quality=quality) if r.taken]
     good = sum(r.doc_id % 2 == 0 for r in found) / len(found)
     assert 0.68 < good < 0.76  # x + x**4 = 1 leaves a share of 0.724 of the good ones
 
