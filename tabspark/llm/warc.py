@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabspark.llm.staging import broadcast_if_small, staged
 
 PAGES_PER_FILE = 1000
+FILE_BYTES = 1 << 30  # a file is read as one value, which Spark limits to 2 GB
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID_HEADER, _REFERS_HEADER = b"x-page-id", b"x-refers-to-page-id"
 _READ_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -58,7 +59,11 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, written_at: datetime | None = None) -> None:
-    """Write one record per page to WARC files under ``path``; revisits keep their headers only."""
+    """Write one record per page to WARC files under ``path``; revisits keep their headers only.
+
+    A file holds at most ``PAGES_PER_FILE`` pages.  Pages too long for that go to files of their own, of
+    about ``FILE_BYTES`` at most or one page.
+    """
     date = (written_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = resolve_revisits(pages, min_bytes)
     eol, revisit = F.lit("\r\n"), F.col("record_type") == "revisit"
@@ -80,8 +85,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, written_at:
         F.lit("Content-Type: application/http;msgtype=response\r\n"), header("Content-Length", F.octet_length("block").cast("string")),
         eol, F.col("block"))
     # a record ends with two line ends, which the writer adds after every row
-    rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    records = rows.withColumn("block", block).select("payload_bytes", record.alias("value"))
+    longest = pages.agg(F.max(F.octet_length(F.col("html").cast("string")))).first()[0] or 0
+    usual = FILE_BYTES // PAGES_PER_FILE
+    parts = [(records, PAGES_PER_FILE)]
+    if longest > usual:
+        parts = [(records.where(F.col("payload_bytes") <= usual), PAGES_PER_FILE), (records.where(F.col("payload_bytes") > usual), max(1, FILE_BYTES // longest))]
+    for i, (part, most) in enumerate(parts):
+        part.select("value").write.mode("append" if i else "errorifexists").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", most).text(path)
 
 
 def _records(content: memoryview) -> Iterator[tuple]:

@@ -124,6 +124,18 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[page_id].payload is None or bytes(got[page_id].payload) == body
 
 
+def test_long_pages_do_not_share_large_files(spark, tmp_path, monkeypatch):
+    """Made-up pages, most of them short, with files limited to 20,000 bytes."""
+    monkeypatch.setattr(warc, "FILE_BYTES", 20_000)
+    monkeypatch.setattr(warc, "PAGES_PER_FILE", 10)
+    pages = [(i, f"u{i}", str(i) * (4000 if i % 7 == 0 else 5)) for i in range(10, 110)]
+    path = tmp_path / "archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(path))
+    assert {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, str(path)).collect()} == {i: html for i, _, html in pages}
+    sizes = sorted(f.stat().st_size for f in path.glob("part-*"))
+    assert sizes[-1] < 26_000 and len(sizes) < 25
+
+
 def test_shards_have_near_equal_bytes(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["hot", "b", None]), "x" * rng.choice([0, 50, 400])) for i in range(3000)] + [(7, None, None)]
