@@ -1,15 +1,19 @@
 """Attribute patterns and daily totals against direct counts, and a study with the caller's settings."""
 
 import datetime as dt
+import os
 import random
 from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tabspark.plans import modeling
 from tabspark.plans.forecast import daily_totals
 from tabspark.plans.own_study import StudySettings, own_study
 from tabspark.plans.patterns import frequent_patterns
+from tabspark.plans.prepare import labelled_passengers
+from tabspark.plans.retrain import retrain
 
 
 def test_patterns_equal_a_direct_count(spark):
@@ -69,3 +73,17 @@ def test_study_with_own_tables_and_final_model(spark, tmp_path, monkeypatch):
     board = {r.model: r for r in spark.read.parquet(str(tmp_path / "study" / "leaderboard")).collect()}
     assert set(board) == {"decision_tree", "regression"} and board["regression"].best_params == {"regParam": 0.01}
     assert spark.read.option("header", True).csv(str(tmp_path / "study" / "predictions")).columns == ["passenger_id", "survived"]
+
+
+def test_retraining_takes_new_labels_in(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    history = labelled_passengers(spark, folder).persist()
+    n = history.count()
+    new = history.limit(200).withColumn("passenger_id", F.when(F.col("passenger_id") % 2 == 0, F.col("passenger_id")).otherwise(-F.col("passenger_id"))).persist()
+    moved = new.where("passenger_id < 0").count()
+    current, retrained = sorted(retrain(spark, history, new, str(tmp_path / "new")).collect(), key=lambda r: r.model)
+    assert current.n_holdout == retrained.n_holdout == -(-(n + moved) // 10)
+    assert retrained.n_train == n + moved - retrained.n_holdout and current.n_train < retrained.n_train
+    assert retrained.in_use == (retrained.accuracy > current.accuracy) == (not current.in_use) == os.path.isdir(tmp_path / "new" / "retrained")
+    same = retrain(spark, history, new.limit(0), str(tmp_path / "none")).collect()
+    assert len({(r.n_train, r.accuracy) for r in same}) == 1 and [r.model for r in same if r.in_use] == ["current"]
