@@ -9,7 +9,8 @@ Three levers keep tuning affordable on any table size:
   bounded by the level product, not by the row count.
 * Pruning.  Trees grow greedily, so a deep tree cut at depth d, or cut below
   nodes holding fewer than s rows, is exactly the tree grown with those
-  limits.  One fit serves every (max_depth, min_samples_split) pair.
+  limits.  One fit serves every (max_depth, min_samples_split) pair, and one
+  forest serves every max_depth.
 * Prefixes.  The first k trees of a boosted ensemble are exactly the k-round
   model.
 
@@ -19,10 +20,14 @@ form) joined to each row's leaf ids (``leafCol``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, RandomForestClassifier)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,3 +183,66 @@ def with_leaves(model, rows: DataFrame) -> DataFrame:
     """``rows`` with the ``leaf`` that each one reaches in a fitted single tree."""
     scored = model.copy().setLeafCol("leaf").transform(rows)
     return scored.select(*rows.columns, F.col("leaf").cast("int").alias("leaf"))
+
+
+# -------------------------------------------------------------- cut forests
+
+def cut_leaf_leanings(nodes: pa.Table, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How far each leaf of a forest leans to class 1 (-1 to 1) once its trees are cut at each of ``depths``.
+
+    ``nodes(tree, id, left, right, prediction, leaning)`` are ordered by tree and id.  Returns where
+    each tree's leaves start, and one row of leanings per depth.  Sibling leaves that predict alike
+    count as one, as in a fitted forest.
+    """
+    tree, left, right, leaning = (nodes.column(c).to_numpy() for c in ("tree", "left", "right", "leaning"))
+    roots = np.flatnonzero(np.diff(tree, prepend=-1))
+    start = roots[np.cumsum(np.diff(tree, prepend=-1) != 0) - 1]
+    grown = left >= 0
+    left, right = start + left, start + right
+    levels = [roots]
+    while len(levels[-1]):
+        inner = levels[-1][grown[levels[-1]]]
+        levels.append(np.concatenate([left[inner], right[inner]]))
+    leaves = np.flatnonzero(~grown)
+    found = []
+    for depth in depths:
+        ends, outcome = ~grown, nodes.column("prediction").to_numpy().copy()
+        if depth < len(levels):
+            ends[levels[depth]] = True
+        for level in reversed(levels[:depth]):
+            inner = level[~ends[level]]
+            alike = inner[ends[left[inner]] & ends[right[inner]] & (outcome[left[inner]] == outcome[right[inner]])]
+            ends[alike], outcome[alike] = True, outcome[left[alike]]
+        end = np.arange(len(tree))
+        for level in levels:
+            inner = level[grown[level]]
+            over = ends[inner] | (end[inner] != inner)
+            for child in (left[inner], right[inner]):
+                end[child] = np.where(over, end[inner], child)
+        found.append(leaning[end[leaves]])
+    return np.searchsorted(leaves, roots), np.array(found)
+
+
+def cut_forest_hits(spark: SparkSession, model, rows: DataFrame, depths: Sequence[int], label: str, weight: str, folder: str) -> dict[int, float]:
+    """Weight of the ``rows`` that a fitted forest predicts right when its trees are cut at each of ``depths``.
+
+    The leanings of the leaves are broadcast; like the model itself, they grow with its trees and not with the rows.
+    """
+    stats = F.col("impurityStats")
+    nodes = node_table(spark, model, folder).select(
+        F.col("treeID").alias("tree"), "id", F.col("leftChild").alias("left"), F.col("rightChild").alias("right"), "prediction",
+        ((stats[1] - stats[0]) / (stats[1] + stats[0])).alias("leaning"))
+    starts, leanings = cut_leaf_leanings(nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]), depths)
+    shared = spark.sparkContext.broadcast((starts, leanings))
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, lean = shared.value
+        for batch in batches:
+            reached = batch.column("leaves").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.int64) + first
+            truth, weights = batch.column("truth").to_numpy(), batch.column("weight").to_numpy()
+            right = [float(weights[(one[reached].sum(axis=1) > 0) == (truth == 1)].sum()) for one in lean]
+            yield pa.RecordBatch.from_arrays([pa.array(depths, pa.int32()), pa.array(right, pa.float64())], ["depth", "hits"])
+
+    scored = model.copy().setLeafCol("leaf").transform(rows).select(
+        vector_to_array("leaf").alias("leaves"), F.col(label).alias("truth"), F.col(weight).alias("weight"))
+    return {r.depth: r.hits for r in scored.mapInArrow(hits, "depth int, hits double").groupBy("depth").agg(F.sum("hits").alias("hits")).collect()}

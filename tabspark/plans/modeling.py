@@ -161,14 +161,19 @@ def encoded_profiles(data: DataFrame, encoder, keep: Sequence[str]) -> DataFrame
     return VectorSlicer(inputCol="features", outputCol="sliced", indices=columns).transform(encoded).select(F.col("sliced").alias("features"), TARGET, WEIGHT)
 
 
-def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] | None = None) -> tuple[int, float]:
-    """Rows of one fold, and the share of them that a forest fitted on the other folds gets right, using the features in ``keep`` or all."""
+def fold_forest(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] | None = None):
+    """(forest fitted on the other folds, profiles of this fold), using the features in ``keep`` or all."""
     keep = features_of(data.encoder) if keep is None else keep
     train = encoded_profiles(data.frame.where(F.col("fold") != fold), data.encoder, keep).persist()
     model = trees.fit_forest(train, spec, TARGET, WEIGHT)
     train.unpersist()
+    return model, encoded_profiles(data.frame.where(F.col("fold") == fold), data.encoder, keep)
+
+
+def forest_fold_accuracy(data: FoldedRows, fold: int, spec: ForestSpec, keep: Sequence[str] | None = None) -> tuple[int, float]:
+    """Rows of one fold, and the share of them that a forest fitted on the other folds gets right."""
+    model, test = fold_forest(data, fold, spec, keep)
     right = F.sum(F.when(F.col(TARGET) == F.col("prediction"), F.col(WEIGHT)).otherwise(0.0))
-    test = encoded_profiles(data.frame.where(F.col("fold") == fold), data.encoder, keep)
     row = model.transform(test).agg(F.sum(WEIGHT).alias("n"), right.alias("right")).first()
     return int(row.n or 0), row.right / row.n if row.n else float("nan")
 
@@ -343,17 +348,23 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5,
 
 
 def forest_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5) -> list[float]:
-    """Mean fold accuracy of every forest candidate, each fitted with its own number of trees."""
+    """Mean fold accuracy of every forest candidate: one fit per (number of trees, fold), cut at each depth of the grid."""
     specs = [forest_spec(p) for p in grid]
     data = folded(train, k)
-    distinct = {(s.n_trees, trees.engine_depth(s.max_depth)) for s in specs}
+    sizes = {r.fold: r.n for r in data.frame.groupBy("fold").agg(F.sum(WEIGHT).alias("n")).collect()}
+    folder = run_folder(spark, "forest_cv")
+
+    def run(job):
+        n_trees, fold = job
+        depths = sorted({trees.engine_depth(s.max_depth) for s in specs if s.n_trees == n_trees})
+        model, test = fold_forest(data, fold, ForestSpec(n_trees, depths[-1], SEED))
+        return trees.cut_forest_hits(spark, model, test, depths, TARGET, WEIGHT, f"{folder}/n{n_trees}-f{fold}")
+
     # the largest fits first, so that the pool does not end on one of them
-    jobs = [(n, d, fold) for n, d in sorted(distinct, reverse=True) for fold in range(k)]
-    found: dict = {}
-    for (n, d, _), (_, score) in zip(jobs, parallel_map(lambda j: forest_fold_accuracy(data, j[2], ForestSpec(j[0], j[1], SEED)), jobs)):
-        found.setdefault((n, d), []).append(score)
+    jobs = [(n, fold) for n in sorted({s.n_trees for s in specs}, reverse=True) for fold in range(k)]
+    hits = dict(zip(jobs, parallel_map(run, jobs)))
     data.frame.unpersist()
-    return [sum(found[s.n_trees, trees.engine_depth(s.max_depth)]) / k for s in specs]
+    return [sum(hits[s.n_trees, f][trees.engine_depth(s.max_depth)] / sizes[f] if f in sizes else float("nan") for f in range(k)) / k for s in specs]
 
 
 def tune(spark: SparkSession, data_dir: str, model: str, split=None) -> Tuning:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
@@ -12,6 +13,7 @@ from tabspark.operators.trees import BoostSpec, TreeSpec
 from tabspark.plans import modeling
 from tabspark.plans.features import indicator_encoder
 from tabspark.plans.prepare import distinct_passengers
+from tabspark.session import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,19 @@ def test_tree_grid_laws(spark, small):
     assert best.cv_accuracy == max(r.cv_accuracy for r in rows)
     assert best.candidate == min(r.candidate for r in rows if r.cv_accuracy == best.cv_accuracy)
     assert all((r.holdout_accuracy is None) != r.is_best for r in rows)
+
+
+def test_forest_cut_at_a_depth_is_the_forest_grown_to_it(spark, small):
+    # With every feature tried at every split, forests of one seed differ by their depth alone.
+    rows = modeling.study_rows(spark, small)
+    encoder = indicator_encoder(True).fit(rows)
+    data = trees.stable_layout(modeling.weighted(rows, encoder), "features", "label", partitions=1).persist()
+
+    def grown(depth):
+        return RandomForestClassifier(numTrees=7, maxDepth=depth, featureSubsetStrategy="all", maxBins=32, seed=5, weightCol="weight").fit(data)
+
+    depths = [0, 1, 3, 6, 12]
+    hits = trees.cut_forest_hits(spark, grown(12), data, depths, "label", "weight", run_folder(spark, "cut"))
+    for depth in depths:
+        right = grown(depth).transform(data).where("label = prediction").agg(F.sum("weight")).first()[0]
+        assert hits[depth] == right
