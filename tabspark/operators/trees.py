@@ -136,17 +136,16 @@ def node_table(spark: SparkSession, model, folder: str) -> DataFrame:
     return data.select(F.lit(0).alias("treeID"), "*")
 
 
-def pruned_leaf_outcomes(nodes: list[dict], max_depth: int, min_split: float) -> dict[int, int]:
-    """Map each leaf rank of the full tree to the class its pruned tree predicts.
+def pruned_leaf_stats(nodes: list[dict], max_depth: int, min_split: float) -> dict[int, list[float]]:
+    """Map each leaf rank of the full tree to the class weights of the node where its pruned tree ends.
 
     A node stops splitting when it is a leaf, sits at ``max_depth``, or holds
-    less weight than ``min_split``; its majority class (ties to 0) is the
-    prediction for every leaf below it.
+    less weight than ``min_split``; every leaf below it then shares its weights.
     """
     by_id = {n["id"]: n for n in nodes}
     leaves = sorted(n["id"] for n in nodes if n["leftChild"] < 0)
     rank = {nid: i for i, nid in enumerate(leaves)}
-    out: dict[int, int] = {}
+    out: dict[int, list[float]] = {}
     stack = [(0, 0, None)]
     while stack:
         nid, depth, cut = stack.pop()
@@ -154,14 +153,18 @@ def pruned_leaf_outcomes(nodes: list[dict], max_depth: int, min_split: float) ->
         if cut is None and (node["leftChild"] < 0 or depth >= max_depth or sum(node["impurityStats"]) < min_split):
             cut = nid
         if node["leftChild"] < 0:
-            stats = by_id[cut]["impurityStats"]
-            out[rank[nid]] = 1 if stats[1] > stats[0] else 0
+            out[rank[nid]] = by_id[cut]["impurityStats"]
         else:
             stack.append((node["rightChild"], depth + 1, cut))
             stack.append((node["leftChild"], depth + 1, cut))
     return out
 
 
+def pruned_leaf_outcomes(nodes: list[dict], max_depth: int, min_split: float) -> dict[int, int]:
+    """Map each leaf rank of the full tree to the majority class (ties to 0) of its pruned tree's leaf."""
+    return {leaf: 1 if stats[1] > stats[0] else 0 for leaf, stats in pruned_leaf_stats(nodes, max_depth, min_split).items()}
+
+
 def pruned_importances(nodes: list[dict], max_depth: int, min_split: float, n_features: int) -> list[float]:
     """Impurity importance (gain times node weight, normalised) of the pruned tree."""
     by_id = {n["id"]: n for n in nodes}

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,29 +70,34 @@ def accuracy(pred: DataFrame, label: str = TARGET, prediction: str = "prediction
 # ----------------------------------------------------------- single models
 
 def tree_predict(spark: SparkSession, model, spec: TreeSpec, rows: DataFrame) -> DataFrame:
-    """Predictions of a fitted tree, pruned below nodes smaller than ``spec.min_split``."""
+    """``prediction`` and ``chance`` of class 1 by a fitted tree, pruned below nodes smaller than ``spec.min_split``."""
     if spec.min_split <= 2 * spec.min_leaf:
-        return model.transform(rows).withColumn("prediction", F.col("prediction").cast("int"))
+        return model.transform(rows).withColumns({"prediction": F.col("prediction").cast("int"), "chance": vector_to_array("probability")[1]})
     nodes = [r.asDict(recursive=True) for r in trees.node_table(spark, model, run_folder(spark, "tree")).collect()]
-    outcome = trees.pruned_leaf_outcomes(nodes, spec.max_depth, spec.min_split)
-    table = spark.createDataFrame(list(outcome.items()), "leaf int, prediction int")
+    ends = trees.pruned_leaf_stats(nodes, spec.max_depth, spec.min_split)
+    outcomes = [(leaf, int(w[1] > w[0]), w[1] / sum(w)) for leaf, w in ends.items()]
+    table = spark.createDataFrame(outcomes, "leaf int, prediction int, chance double")
     return trees.with_leaves(model, rows).join(table, "leaf").drop("leaf")
 
 
+def predict(spark: SparkSession, model, spec, rows: DataFrame) -> DataFrame:
+    """Encoded ``rows`` with the ``prediction`` of a fitted model and its ``chance`` of class 1."""
+    if isinstance(spec, TreeSpec):
+        return tree_predict(spark, model, spec, rows)
+    return model.transform(rows).withColumns({"prediction": F.col("prediction").cast("int"), "chance": vector_to_array("probability")[1]})
+
+
 def fit_and_score(spark: SparkSession, spec, train: DataFrame, test: DataFrame, encoder=None):
     """Fit ``spec`` on ``train`` (levels learned there) and predict ``test``; returns (model, encoder, predictions)."""
     encoder = (encoder or indicator_encoder(True)).fit(train)
     if isinstance(spec, TreeSpec):
         model = trees.fit_tree(weighted(train, encoder), spec, TARGET, WEIGHT)
-        pred = tree_predict(spark, model, spec, encoder.transform(test))
     elif isinstance(spec, ForestSpec):
         model = trees.fit_forest(trees.stable_layout(encoder.transform(train), KEY), spec, TARGET)
-        pred = model.transform(encoder.transform(test))
     else:
         data = weighted(train, encoder) if spec.subsample >= 1.0 else trees.stable_layout(encoder.transform(train), KEY)
         model = trees.fit_boosting(data, spec, TARGET, WEIGHT if spec.subsample >= 1.0 else None)
-        pred = model.transform(encoder.transform(test))
-    return model, encoder, pred.withColumn("prediction", F.col("prediction").cast("int"))
+    return model, encoder, predict(spark, model, spec, encoder.transform(test))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, spec) -> DataFrame:
@@ -304,6 +310,8 @@ class Tuning:
     best: int
     holdout_accuracy: float
     n_holdout: int
+    fitted: object  # the best candidate, fitted on the 90% part
+    encoder: object
 
     def rows(self) -> list[tuple]:
         return [(i + 1, p, self.cv[i], i == self.best, self.holdout_accuracy if i == self.best else None)
@@ -379,9 +387,8 @@ def tune(spark: SparkSession, data_dir: str, model: str, split=None) -> Tuning:
         from tabspark.operators.boosting import boosting_cv
         cv = boosting_cv(spark, train, grid, [boost_spec(p) for p in grid], SEED)
     best = pick_best(cv)
-    _, _, pred = fit_and_score(spark, SPEC_OF[model](grid[best]), train, hold)
-    n_hold = hold.count()
-    return Tuning(model, grid, cv, best, accuracy(pred), n_hold)
+    fitted, encoder, pred = fit_and_score(spark, SPEC_OF[model](grid[best]), train, hold)
+    return Tuning(model, grid, cv, best, accuracy(pred), hold.count(), fitted, encoder)
 
 
 def tuning_frame(spark: SparkSession, t: Tuning) -> DataFrame:
@@ -435,7 +442,7 @@ class FinalModel:
     spec: object
     model: object
     encoder: object
-    path: str
+    path: str | None  # where it is saved, if it is
 
 
 def choose(board: list[Tuning], name: str | None = None) -> Tuning:
@@ -470,14 +477,17 @@ def final_model(spark: SparkSession, data_dir: str, name: str | None = None) ->
     return memo.remember(spark, f"final_model:{name}", data_dir, compute)
 
 
+def holdout_winner(spark: SparkSession, data_dir: str) -> FinalModel:
+    """The best model of the leaderboard as it was fitted on the 90% part."""
+    best = choose(leaderboard(spark, data_dir))
+    params = best.grid[best.best]
+    return FinalModel(best.model, params, SPEC_OF[best.model](params), best.fitted, best.encoder, None)
+
+
 def predict_rows(spark: SparkSession, fm: FinalModel, rows: DataFrame) -> DataFrame:
     """(passenger_id, survived) predicted for prepared rows."""
-    encoded = fm.encoder.transform(rows)
-    if isinstance(fm.spec, TreeSpec):
-        pred = tree_predict(spark, fm.model, fm.spec, encoded)
-    else:
-        pred = fm.model.transform(encoded)
-    return pred.select(KEY, F.col("prediction").cast("int").alias(LABEL))
+    pred = predict(spark, fm.model, fm.spec, fm.encoder.transform(rows))
+    return pred.select(KEY, F.col("prediction").alias(LABEL))
 
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
