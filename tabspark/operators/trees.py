@@ -12,7 +12,7 @@ Three levers keep tuning affordable on any table size:
   limits.  One fit serves every (max_depth, min_samples_split) pair, and one
   forest serves every max_depth.
 * Prefixes.  The first k trees of a boosted ensemble are exactly the k-round
-  model.
+  model; the first k trees of a forest, each grown by itself, are a forest of k.
 
 Pruned trees are scored from the fitted model's node table (read from its saved
 form) joined to each row's leaf ids (``leafCol``).
@@ -226,11 +226,12 @@ def cut_leaf_leanings(nodes: pa.Table, depths: Sequence[int]) -> tuple[np.ndarra
     return np.searchsorted(leaves, roots), np.array(found)
 
 
-def cut_forest_hits(spark: SparkSession, model, rows: DataFrame, depths: Sequence[int], label: str, weight: str, folder: str) -> dict[int, float]:
-    """Weight of the ``rows`` that a fitted forest predicts right when its trees are cut at each of ``depths``.
+def cut_forest_hits(spark: SparkSession, model, rows: DataFrame, sizes: Sequence[tuple[int, int]], label: str, weight: str, folder: str) -> dict[tuple[int, int], float]:
+    """Weight of the ``rows`` that parts of a fitted forest predict right: per (number of trees, depth), its first trees, cut at that depth.
 
     The leanings of the leaves are broadcast; like the model itself, they grow with its trees and not with the rows.
     """
+    depths = sorted({depth for _, depth in sizes})
     stats = F.col("impurityStats")
     nodes = node_table(spark, model, folder).select(
         F.col("treeID").alias("tree"), "id", F.col("leftChild").alias("left"), F.col("rightChild").alias("right"), "prediction",
@@ -243,9 +244,10 @@ def cut_forest_hits(spark: SparkSession, model, rows: DataFrame, depths: Sequenc
         for batch in batches:
             reached = batch.column("leaves").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.int64) + first
             truth, weights = batch.column("truth").to_numpy(), batch.column("weight").to_numpy()
-            right = [float(weights[(one[reached].sum(axis=1) > 0) == (truth == 1)].sum()) for one in lean]
-            yield pa.RecordBatch.from_arrays([pa.array(depths, pa.int32()), pa.array(right, pa.float64())], ["depth", "hits"])
+            right = [float(weights[(lean[depths.index(depth)][reached[:, :n]].sum(axis=1) > 0) == (truth == 1)].sum()) for n, depth in sizes]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in sizes], pa.int32()), pa.array([d for _, d in sizes], pa.int32()), pa.array(right, pa.float64())], ["n", "depth", "hits"])
 
     scored = model.copy().setLeafCol("leaf").transform(rows).select(
         vector_to_array("leaf").alias("leaves"), F.col(label).alias("truth"), F.col(weight).alias("weight"))
-    return {r.depth: r.hits for r in scored.mapInArrow(hits, "depth int, hits double").groupBy("depth").agg(F.sum("hits").alias("hits")).collect()}
+    found = scored.mapInArrow(hits, "n int, depth int, hits double").groupBy("n", "depth").agg(F.sum("hits").alias("hits"))
+    return {(r.n, r.depth): r.hits for r in found.collect()}

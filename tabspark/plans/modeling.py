@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
+from tabspark.operators.bagging import out_of_bag, out_of_bag_accuracy
 from tabspark.plans import memo
 from tabspark.operators.sampling import holdout_split, stratified_folds
 from tabspark.operators.trees import BoostSpec, ForestSpec, TreeSpec, parallel_map
@@ -356,36 +357,40 @@ def tree_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5,
 
 
 def forest_cv(spark: SparkSession, train: DataFrame, grid: list[dict], k: int = 5) -> list[float]:
-    """Mean fold accuracy of every forest candidate: one fit per (number of trees, fold), cut at each depth of the grid."""
+    """Mean fold accuracy of every forest candidate: the largest forest is fitted once per fold, and smaller ones are its first trees, cut at their depth."""
     specs = [forest_spec(p) for p in grid]
+    sizes = [(s.n_trees, trees.engine_depth(s.max_depth)) for s in specs]
     data = folded(train, k)
-    sizes = {r.fold: r.n for r in data.frame.groupBy("fold").agg(F.sum(WEIGHT).alias("n")).collect()}
+    rows = {r.fold: r.n for r in data.frame.groupBy("fold").agg(F.sum(WEIGHT).alias("n")).collect()}
     folder = run_folder(spark, "forest_cv")
+    largest = ForestSpec(max(n for n, _ in sizes), max(depth for _, depth in sizes), SEED)
 
-    def run(job):
-        n_trees, fold = job
-        depths = sorted({trees.engine_depth(s.max_depth) for s in specs if s.n_trees == n_trees})
-        model, test = fold_forest(data, fold, ForestSpec(n_trees, depths[-1], SEED))
-        return trees.cut_forest_hits(spark, model, test, depths, TARGET, WEIGHT, f"{folder}/n{n_trees}-f{fold}")
-
-    # the largest fits first, so that the pool does not end on one of them
-    jobs = [(n, fold) for n in sorted({s.n_trees for s in specs}, reverse=True) for fold in range(k)]
-    hits = dict(zip(jobs, parallel_map(run, jobs)))
+    def run(fold: int) -> dict[tuple[int, int], float]:
+        model, test = fold_forest(data, fold, largest)
+        return trees.cut_forest_hits(spark, model, test, sorted(set(sizes)), TARGET, WEIGHT, f"{folder}/f{fold}")
+
+    hits = parallel_map(run, range(k))
     data.frame.unpersist()
-    return [sum(hits[s.n_trees, f][trees.engine_depth(s.max_depth)] / sizes[f] if f in sizes else float("nan") for f in range(k)) / k for s in specs]
+    return [sum(hits[f][size] / rows[f] if f in rows else float("nan") for f in range(k)) / k for size in sizes]
+
+
+def search(spark: SparkSession, data_dir: str, model: str, train: DataFrame) -> tuple[list[dict], list[float]]:
+    """The model's grid and the five-fold accuracy of each candidate on ``train``, the 90% part."""
+    def compute():
+        grid = grid_candidates(spark, data_dir, model)
+        if model == "decision_tree":
+            return grid, tree_cv(spark, train, grid)
+        if model == "random_forest":
+            return grid, forest_cv(spark, train, grid)
+        from tabspark.operators.boosting import boosting_cv
+        return grid, boosting_cv(spark, train, grid, [boost_spec(p) for p in grid], SEED)
+    return memo.remember(spark, f"search:{model}", data_dir, compute)
 
 
 def tune(spark: SparkSession, data_dir: str, model: str, split=None) -> Tuning:
     """Search the model's grid by five-fold CV on the 90% part; refit the best and score the holdout."""
     train, hold = split if split is not None else split_rows(study_rows(spark, data_dir))
-    grid = grid_candidates(spark, data_dir, model)
-    if model == "decision_tree":
-        cv = tree_cv(spark, train, grid)
-    elif model == "random_forest":
-        cv = forest_cv(spark, train, grid)
-    else:
-        from tabspark.operators.boosting import boosting_cv
-        cv = boosting_cv(spark, train, grid, [boost_spec(p) for p in grid], SEED)
+    grid, cv = search(spark, data_dir, model, train)
     best = pick_best(cv)
     fitted, encoder, pred = fit_and_score(spark, SPEC_OF[model](grid[best]), train, hold)
     return Tuning(model, grid, cv, best, accuracy(pred), hold.count(), fitted, encoder)
@@ -410,6 +415,18 @@ def grid_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning_frame(spark, tune(spark, data_dir, "gradient_boosting"))
 
 
+def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the tuned forest on all labelled passengers, each judged by the trees that were not grown on it."""
+    rows = study_rows(spark, data_dir)
+    grid, cv = search(spark, data_dir, "random_forest", split_rows(rows)[0])
+    best = grid[pick_best(cv)]
+    spec = forest_spec(best)
+    scored = out_of_bag(rows, indicator_encoder(True).fit(rows), KEY, TARGET, spec, run_folder(spark, "forest_oob_accuracy"))
+    depth = int(best.get("max_depth", spec.max_depth))
+    return out_of_bag_accuracy(scored, TARGET, spec.n_trees).select(
+        "n", F.lit(spec.n_trees).alias("n_trees"), F.lit(depth).alias("max_depth"), "n_scored", "oob_share", "oob_accuracy")
+
+
 # -------------------------------------------------------- compare and refit
 
 def leaderboard(spark: SparkSession, data_dir: str) -> list[Tuning]:

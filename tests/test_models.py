@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
@@ -85,7 +86,12 @@ def test_forest_cut_at_a_depth_is_the_forest_grown_to_it(spark, small):
         return RandomForestClassifier(numTrees=7, maxDepth=depth, featureSubsetStrategy="all", maxBins=32, seed=5, weightCol="weight").fit(data)
 
     depths = [0, 1, 3, 6, 12]
-    hits = trees.cut_forest_hits(spark, grown(12), data, depths, "label", "weight", run_folder(spark, "cut"))
+    full = grown(12)
+    hits = trees.cut_forest_hits(spark, full, data, [(7, d) for d in depths] + [(3, 12)], "label", "weight", run_folder(spark, "cut"))
     for depth in depths:
         right = grown(depth).transform(data).where("label = prediction").agg(F.sum("weight")).first()[0]
-        assert hits[depth] == right
+        assert hits[7, depth] == right
+    first, chances = data.select("features", "label", "weight").withColumn("total", F.lit(0.0)), vector_to_array("probability")
+    for tree in full.trees[:3]:
+        first = tree.transform(first).select("features", "label", "weight", (F.col("total") + chances[1] - chances[0]).alias("total"))
+    assert hits[3, 12] == first.where((F.col("total") > 0) == (F.col("label") == 1)).agg(F.sum("weight")).first()[0]
