@@ -52,7 +52,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train, score, _ = prepared_tables(spark, data_dir)
     rows = labelled_rows(train).withColumn(TARGET, F.col(LABEL).cast("double"))
     encoder = indicator_encoder(True).fit(rows)
-    model = trees.fit_forest(trees.stable_layout(encoder.transform(rows), KEY), ForestSpec(100, 10, SEED), TARGET)
+    model = trees.fit_forest(modeling.weighted(rows, encoder), ForestSpec(100, 10, SEED), TARGET, modeling.WEIGHT)
     explained = forest_contributions(spark, model, encoder, score.select(KEY, *MODEL_FEATURES), rows, f"{run_folder(spark, 'explain_predictions')}/forest")
     pairs = F.arrays_zip(F.array(*[F.lit(f) for f in MODEL_FEATURES]).alias("feature"), F.col("contributions").alias("contribution"))
     return explained.select(KEY, F.explode(pairs).alias("p"), "base", F.col("chance").alias("p_survived")).select(
