@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
 from tabspark.operators.sampling import holdout_split
+from tabspark.operators.trees import ForestSpec
 from tabspark.plans import modeling
 from tabspark.plans.features import SEED, indicator_encoder
 from tabspark.plans.prepare import KEY, LABEL, labelled_passengers, preparation
@@ -22,9 +22,11 @@ RESULT = "model string, n_train bigint, n_holdout bigint, accuracy double, in_us
 
 def _fit(rows: DataFrame) -> PipelineModel:
     """Preparation, levels and forest, all learned from ``rows`` alone."""
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol=LABEL, numTrees=100, maxDepth=10, featureSubsetStrategy="sqrt", impurity="gini", maxBins=32, seed=SEED, cacheNodeIds=True)
-    return Pipeline(stages=[*preparation().getStages(), indicator_encoder(True), forest]).fit(trees.stable_layout(rows, KEY))
+    known = Pipeline(stages=[*preparation().getStages(), indicator_encoder(True)]).fit(rows)
+    *steps, encoder = known.stages
+    prepared = PipelineModel(steps).transform(rows).withColumn(modeling.TARGET, F.col(LABEL).cast("double"))
+    forest = trees.fit_forest(modeling.weighted(prepared, encoder), ForestSpec(100, 10, SEED), modeling.TARGET, modeling.WEIGHT)
+    return PipelineModel([*known.stages, forest])
 
 
 def retrain(spark: SparkSession, history: DataFrame, labelled: DataFrame, folder: str) -> DataFrame:
