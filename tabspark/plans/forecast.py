@@ -44,7 +44,7 @@ def survivor_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected survivors per ticket class at the end of every day of the change feed."""
     rows = modeling.study_rows(spark, data_dir)
     encoder = indicator_encoder(True).fit(rows)
-    model = trees.fit_forest(trees.stable_layout(encoder.transform(rows), KEY), ForestSpec(100, 10, SEED), modeling.TARGET)
+    model = trees.fit_forest(modeling.weighted(rows, encoder), ForestSpec(100, 10, SEED), modeling.TARGET, modeling.WEIGHT)
     events = unique_events(tables.manifest_updates(spark, data_dir))
     history = change_history(tables.manifest(spark, data_dir), events, KEY, list(RECORD_COLUMNS))
     # versions that open and close on one day are never seen at the end of a day
