@@ -16,6 +16,7 @@ from tabspark.operators.tuning import tune_classifier
 from tabspark.plans import modeling
 from tabspark.plans.features import SEED, indicator_encoder
 from tabspark.sources.csv_out import read_csv_pair
+from tabspark.streaming import keyed
 from tabspark.streaming.changes import current_history, current_records, maintain_current, maintain_history, start_current, start_history
 from tabspark.streaming.uploads import _seen_files
 
@@ -74,6 +75,17 @@ def test_late_update_does_not_revive_a_deleted_record(spark, tmp_path):
         assert {r.passenger_id: r.fare for r in current_records(spark, table, "passenger_id", ["fare"]).collect()} == expected
 
 
+def test_a_batch_stores_only_its_changes(spark, tmp_path, monkeypatch):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    start_current(spark.range(200).selectExpr("id AS passenger_id", "1.0D AS fare"), table, "passenger_id", ["fare"])
+    monkeypatch.setattr(keyed, "LAYERS", 2)
+    for fare, stored in ((2.0, 201), (3.0, None), (4.0, None)):  # the second change finds two layers, which are merged
+        maintain_current(arrive(spark, feed, (int(fare), 7, "update", 12, fare)), table, str(tmp_path / "progress"), "passenger_id", ["fare"]).awaitTermination()
+        found = {r.passenger_id: r.fare for r in current_records(spark, table, "passenger_id", ["fare"]).collect()}
+        assert found == dict.fromkeys(range(200), 1.0) | {7: fare}
+        assert stored is None or spark.read.option("recursiveFileLookup", True).parquet(f"{table}/rows").count() == stored
+
+
 def test_history_stays_whole_after_every_batch(spark, tmp_path):
     """Batches with late, repeated and unknown events, each after a restart of the stream."""
     feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
