@@ -22,7 +22,7 @@ REPORT_GROUPS = ("sex", "pclass", "title")
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and AUC of the winning model on the holdout, overall and by sex, class and title."""
     winner = modeling.holdout_winner(spark, data_dir)
-    _, hold = modeling.split_rows(modeling.study_rows(spark, data_dir))
+    _, hold = modeling.study_split(spark, data_dir)
     scored = modeling.predict(spark, winner.model, winner.spec, winner.encoder.transform(hold)).select(KEY, LABEL, "prediction", "chance")
     people = labelled_rows(prepared_tables(spark, data_dir)[0]).select(KEY, *REPORT_GROUPS)
     return error_report(scored.join(people, KEY), people, REPORT_GROUPS, LABEL, "prediction", "chance")
@@ -43,7 +43,7 @@ def permuted_importance(spark: SparkSession, winner: modeling.FinalModel, hold:
 def importance_by_permutation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the winning model loses on the holdout when one feature is shuffled."""
     winner = modeling.holdout_winner(spark, data_dir)
-    _, hold = modeling.split_rows(modeling.study_rows(spark, data_dir))
+    _, hold = modeling.study_split(spark, data_dir)
     return permuted_importance(spark, winner, hold)
 
 

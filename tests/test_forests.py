@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tabspark.operators import trees
 from tabspark.operators.boosting import BoostedTrees, fit_boosted
 from tabspark.operators.encode import IndicatorEncoder
-from tabspark.operators.forests import Forest, grow_tree, held_out_hits, reached
-from tabspark.operators.trees import BoostSpec, ForestSpec
+from tabspark.operators.forests import Forest, grow_tree, held_out_hits, held_out_tree_hits, reached
+from tabspark.operators.trees import BoostSpec, ForestSpec, TreeSpec
+from tabspark.session import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,20 @@ def test_held_out_rows_are_judged_by_forests_of_the_other_folds(rows):
         assert hits[fold, *size] == forest.transform(rows.where(F.col("fold") == fold)).where("prediction = label").count() > 50
 
 
+def test_held_out_rows_are_judged_by_the_trees_that_mllib_grows(spark, rows):
+    weighted = rows.groupBy("features", "label", "fold").agg(F.count("*").cast("double").alias("weight")).persist()
+    limits = [(depth, leaf, split) for depth in (0, 1, 2, 9) for leaf in (1, 40) for split in (2, 120)]
+    hits = held_out_tree_hits(weighted, 4, limits, "label", "weight")
+    assert set(hits) == {(f, *limit) for f in range(4) for limit in limits}
+    for leaf in (1, 40):
+        model = trees.fit_tree(weighted.where("fold != 1"), TreeSpec(9, leaf), "label", "weight")
+        nodes = [r.asDict(recursive=True) for r in trees.node_table(spark, model, run_folder(spark, "tree")).collect()]
+        held = trees.with_leaves(model, rows.where("fold = 1")).select("leaf", "label").collect()
+        for depth, _, split in (limit for limit in limits if limit[1] == leaf):
+            said = trees.pruned_leaf_outcomes(nodes, depth, split)
+            assert hits[1, depth, leaf, split] == sum(said[r.leaf] == r.label for r in held)
+
+
 def test_boosted_trees_equal_mllib(spark, rows, tmp_path):
     rows = rows.withColumn("label", (F.pmod(F.xxhash64("id"), F.lit(10)) < F.pmod(F.xxhash64("deck", "port"), F.lit(11))).cast("double"))  # without ties
     spec = BoostSpec(8, 0.1, 1.0, 3, 5)

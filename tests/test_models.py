@@ -67,6 +67,15 @@ def test_grid_booster_equals_mllib(spark, small):
         assert abs(sum(accs) / 5 - mine) < 1e-12
 
 
+def test_searches_share_one_pass_over_the_rows(spark, small, monkeypatch):
+    train, hold = modeling.study_split(spark, small)
+    profiles = modeling.study_profiles(spark, small)
+    sizes = {r.fold: r.n for r in profiles.groupBy("fold").agg(F.sum("weight").alias("n")).collect()}
+    assert sizes.pop(None) == hold.count() and sum(sizes.values()) == train.count() and max(sizes.values()) - min(sizes.values()) <= 2
+    monkeypatch.setattr(modeling, "study_rows", None)
+    assert modeling.tune(spark, small, "decision_tree").n_holdout == hold.count()
+
+
 def test_tree_grid_laws(spark, small):
     rows = modeling.grid_search_tree(spark, small).collect()
     assert len(rows) == 48 and sum(r.is_best for r in rows) == 1
