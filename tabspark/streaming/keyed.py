@@ -1,8 +1,7 @@
 """Keyed tables that a stream keeps up to date, batch by batch.
 
 Keys are dealt to buckets.  A batch writes to a folder of its own, and then names that
-folder in the table's index.  It writes the buckets it touches anew, or lays only its
-changes over them: a reader takes the last whole bucket and the layers since, and a bucket
+folder in the table's index.  It lays only its changes over the buckets it touches: a reader takes the last whole bucket and the layers since, and a bucket
 with many layers is written anew.  No file is ever changed, so readers are not disturbed,
 and a batch that runs again after a failure leaves the same table.
 """
@@ -56,13 +55,6 @@ def read_keyed(spark: SparkSession, table: str, buckets: Sequence[int] | None =
     return spark.read.schema(spark.read.parquet(f"{table}/columns").schema).parquet(f"{table}/columns", *paths)
 
 
-def update_keyed(changes: DataFrame, table: str, key: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the buckets that hold keys of ``changes`` by what ``merge`` makes of their rows; it may add rows of these keys only."""
-    buckets = _touched(changes, key)
-    if buckets:
-        _store(merge(read_keyed(changes.sparkSession, table, buckets)), table, key, batch_id, buckets)
-
-
 def layer_keyed(changes: DataFrame, table: str, key: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Lay ``changes`` over the table; ``merge`` makes one row per key of all layers, in any order and with copies."""
     layers, buckets = _layers(changes.sparkSession, table), _touched(changes, key)

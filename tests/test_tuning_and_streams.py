@@ -103,6 +103,18 @@ def test_history_stays_whole_after_every_batch(spark, tmp_path):
     assert [(r.version, r.fare) for r in sorted(rows, key=lambda r: r.version) if r.passenger_id == 1] == [(0, 1.0), (1, 8.0), (2, 5.0), (3, None), (4, 6.0)]
 
 
+def test_a_batch_adds_only_its_events_to_the_history(spark, tmp_path, monkeypatch):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    start_history(spark.range(200).selectExpr("id AS passenger_id", "1.0D AS fare"), table, "passenger_id", ["fare"])
+    monkeypatch.setattr(keyed, "LAYERS", 2)
+    for batch, stored in ((1, 201), (2, None), (3, None)):  # the second event finds two layers, which are merged
+        event = (batch, 7, "update", 12 + batch, 1.0 + batch)
+        maintain_history(arrive(spark, feed, event, event), table, str(tmp_path / "progress"), "passenger_id", ["fare"]).awaitTermination()
+        rows = current_history(spark, table).collect()
+        assert len(rows) == 200 + batch and [r.fare for r in sorted(rows, key=lambda r: r.version) if r.passenger_id == 7] == [1.0, 2.0, 3.0, 4.0][:batch + 1]
+        assert stored is None or spark.read.option("recursiveFileLookup", True).parquet(f"{table}/rows").count() == stored
+
+
 def test_only_a_missing_registry_counts_as_empty(spark, tmp_path):
     assert _seen_files(spark, str(tmp_path / "none")) is None
     with pytest.raises(IllegalArgumentException):
