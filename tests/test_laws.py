@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabspark.operators import trees
-from tabspark.operators.boosting import grow_tree
+from tabspark.operators.boosting import fitted_tree, grow_tree
 from tabspark.operators.changes import apply_changes, change_history
 from tabspark.operators.positions import with_group_ranks, with_positions
 from tabspark.sources.csv_lines import parse_lines
@@ -85,3 +85,13 @@ def test_tree_growth_on_sums():
     s = np.array([1.0, 1.0, -1.0, -1.0])
     assert list(grow_tree(X, w, s, 1)) == [1.0, 1.0, -1.0, -1.0]
     assert list(grow_tree(X, np.zeros(4), s * 0, 2)) == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_working_memory_leaves_no_trace_in_later_trees():
+    rng = np.random.default_rng(2)
+    X, w = rng.integers(0, 2, (40, 5)).astype(float), rng.integers(0, 4, 40).astype(float)
+    room = np.full((8, 40), np.nan)
+    for _ in range(3):
+        residuals = w * rng.normal(size=40)
+        for shared, alone in zip(fitted_tree(X, w, residuals, 3, room), fitted_tree(X, w, residuals, 3)):
+            assert np.array_equal(shared, alone)
