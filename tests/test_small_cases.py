@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabspark.functions.bins import age_bin, fare_bin
+from tabspark.functions.hashing import seeded_key
 from tabspark.functions.text import deck_letter, ticket_prefix, title_feature, title_token
-from tabspark.operators import profile, stats
+from tabspark.operators import profile, sampling, stats
 from tabspark.operators.encode import IndicatorEncoder
 from tabspark.operators.impute import MEAN, MODE, FillImputer
 from tabspark.operators.sampling import holdout_split, stratified_folds
@@ -138,3 +139,21 @@ def test_elimination_tables(spark):
     out = write_elimination(spark, rounds, log, folder).orderBy("round").collect()
     assert [(r["round"], r.removed, r.features_left) for r in out] == [(0, None, ["a", "b", "c"]), (1, "a", ["b", "c"]), (2, None, ["b", "c"])]
     assert spark.read.parquet(f"{folder}/subset_scores").count() == 6
+
+
+def test_holdout_is_found_without_sorting_the_rows(spark, monkeypatch):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    hashed = df.select("k", seeded_key(F.col("k"), 7, "holdout:").alias("h")).collect()
+    for fraction in (0.0, 0.0001, 0.1, 0.37, 1.0):
+        first = sorted((r.h, r.k) for r in hashed)[:math.ceil(fraction * 5000)]
+        with monkeypatch.context() as patched:
+            patched.setattr(sampling, "with_positions", None)
+            split = sampling.holdout_split(df, "k", 7, fraction)
+        assert {r.k for r in split.where("in_holdout").collect()} == {k for _, k in first}
+
+
+def test_holdout_keeps_its_size_where_keys_repeat_or_are_null(spark):
+    twice = spark.createDataFrame([(k // 2,) for k in range(30)], "k long")
+    some_null = spark.createDataFrame([(None if k < 9 else k,) for k in range(30)], "k long")
+    for df in (twice, some_null):
+        assert [holdout_split(df, "k", fraction=f).where("in_holdout").count() for f in (0.1, 0.2, 0.5)] == [3, 6, 15]
